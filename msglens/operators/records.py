@@ -126,21 +126,27 @@ def payload_entries(records: DataFrame) -> DataFrame:
 
 
 def entries_of(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
-    """Explode a column of valid JSON-object text into ``(pos, entry_key, entry_value)`` rows."""
+    """Explode a column of valid JSON-object text into ``(pos, entry_key, entry_value)`` rows.
+
+    Repeated keys are resolved inside each document with array functions (first position,
+    last value), so no shuffle is needed.
+    """
     t = F.col(text)
-    return (
-        df.select(
-            *keep,
-            F.json_object_keys(t).alias("_keys"),
-            F.explode(F.from_json(t, "map<string,string>")).alias("entry_key", "_raw"),
-        )
-        .select(
-            *keep,
-            (F.array_position(F.col("_keys"), F.col("entry_key")) - 1).cast("int").alias("pos"),
-            "entry_key",
-            F.coalesce(F.col("_raw"), F.lit("null")).alias("entry_value"),
-        )
+    pairs = F.map_entries(F.from_json(t, "map<string,string>"))
+    keys = F.json_object_keys(t)
+
+    def last_value(k):
+        return F.element_at(F.filter(pairs, lambda e: e["key"] == k), -1)["value"]
+
+    resolved = F.transform(
+        F.array_distinct(F.transform(pairs, lambda e: e["key"])),
+        lambda k: F.struct(
+            (F.array_position(keys, k) - 1).cast("int").alias("pos"),
+            k.alias("entry_key"),
+            F.coalesce(last_value(k), F.lit("null")).alias("entry_value"),
+        ),
     )
+    return df.select(*keep, F.inline(resolved))
 
 
 def payload_key_counts(records: DataFrame) -> DataFrame:

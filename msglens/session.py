@@ -12,8 +12,10 @@ checkpoint folder (``spark.checkpoint.dir``), never on a machine-local path.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -48,3 +50,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions of ``module_name`` by value when Spark sends them to executors.
+
+    Functions given to ``applyInPandas`` are then self-contained, and executors need not have
+    this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
