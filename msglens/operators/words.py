@@ -95,15 +95,28 @@ def with_window(df: DataFrame, time_col: str, size: str = WINDOW_SIZE) -> DataFr
 
 def windowed_word_count(records: DataFrame, size: str = WINDOW_SIZE) -> DataFrame:
     """Space-token counts per topic and tumbling event-time window; late rows count in their own window."""
-    typed = typed_messages(records).where(F.col("event_time").isNotNull())
-    words = explode_space_words(typed, ["topic", "event_time"])
+    return space_counts_by_window(typed_messages(records), ["topic"], size)
+
+
+def space_counts_by_window(messages: DataFrame, group: list[str], size: str = WINDOW_SIZE) -> DataFrame:
+    """Space-token counts per group and tumbling window over ``(event_time, message)`` rows."""
+    timed = messages.where(F.col("event_time").isNotNull())
+    words = explode_space_words(timed, [*group, "event_time"])
     return (
         with_window(words, "event_time", size)
-        .groupBy("topic", "window_start", "window_end", "word")
+        .groupBy(*group, "window_start", "window_end", "word")
         .agg(F.count("*").alias("word_count"))
     )
 
 
+def clean_counts(messages: DataFrame, group: list[str]) -> DataFrame:
+    """Clean-token counts per group over ``message`` rows; NULL messages give no words."""
+    words = messages.where(F.col("message").isNotNull()).select(
+        *group, F.explode(clean_tokens(F.col("message"))).alias("word")
+    )
+    return words.groupBy(*group, "word").agg(F.count("*").alias("word_count"))
+
+
 def rank_words(counts: DataFrame, group: list[str], k: int) -> DataFrame:
     """Keep the k most frequent words per group, ties to the word seen first."""
     order = Window.partitionBy(*group).orderBy(F.col("word_count").desc(), F.col("first_seen").asc())

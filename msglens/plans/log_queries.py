@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from msglens.operators import records as rec
-from msglens.operators import stats, words
+from msglens.operators import lateness, running, stats, words
 from msglens.sources.tables import read_table
 
 
@@ -140,3 +140,28 @@ def windowed_message_stats_int_avg(spark: SparkSession, data_dir: str) -> DataFr
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timed consumer's final summary per topic over the whole log."""
     return stats.run_summary(_records(spark, data_dir), 10)
+
+
+def running_message_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running length statistics after every string message, per topic in arrival order."""
+    return running.running_message_stats(_records(spark, data_dir))
+
+
+def running_message_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per string message: words, length, running one-decimal mean and running total."""
+    return running.running_message_metrics(_records(spark, data_dir))
+
+
+def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's cumulative clean count as of every message containing it."""
+    return running.running_word_count(_records(spark, data_dir))
+
+
+def running_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top five words of the whole vocabulary after every string message."""
+    return running.running_top_words(_records(spark, data_dir), 5)
+
+
+def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records a one-minute windowed job with a 5-second watermark drops as late."""
+    return lateness.late_records(_records(spark, data_dir))
