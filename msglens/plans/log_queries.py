@@ -165,3 +165,17 @@ def running_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records a one-minute windowed job with a 5-second watermark drops as late."""
     return lateness.late_records(_records(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+
+TOPIC_PARTITION_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value IS NULL AS null_value FROM records)
+SELECT d.topic, d."partition", count(*) AS records, min("offset") AS first_offset,
+       max("offset") AS last_offset, max("offset") + 1 AS log_end_offset,
+       min("timestamp") AS first_time, max("timestamp") AS last_time,
+       sum(CASE WHEN null_value THEN 1 ELSE 0 END) AS null_values,
+       coalesce(bool_or(d."partition" < t.partitions), false) AS listed
+FROM d LEFT JOIN topics t ON d.topic = t.topic
+GROUP BY d.topic, d."partition"
+"""
