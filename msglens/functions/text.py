@@ -23,8 +23,8 @@ WHITESPACE_CLASS = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
 
-# A run of characters that are not white space: one raw piece of the clean tokenizer.
-PIECE_PATTERN = f"[^{WHITESPACE_CLASS}]+"
+# A run of white space: the separator of the clean tokenizer.
+WHITESPACE_RUN = f"[{WHITESPACE_CLASS}]+"
 
 # Characters stripped from both ends of each piece by the clean tokenizer.
 EDGE_PUNCTUATION = ".,!?;:\"'"
@@ -39,9 +39,16 @@ def space_tokens(message: Column) -> Column:
     return F.split(F.lower(message), " ", -1)
 
 
+def _split_on_whitespace(message: Column) -> Column:
+    # Splitting keeps an empty piece before leading and after trailing white space; callers
+    # drop empty pieces. ``split`` is several times faster than extracting the pieces with a
+    # regex over this large character class.
+    return F.split(F.lower(message), WHITESPACE_RUN, -1)
+
+
 def whitespace_pieces(message: Column) -> Column:
     """Lower-case and split on runs of white space; no empty pieces."""
-    return F.regexp_extract_all(F.lower(message), F.lit(PIECE_PATTERN), 0)
+    return F.filter(_split_on_whitespace(message), lambda w: w != F.lit(""))
 
 
 def strip_edge_punctuation(word: Column) -> Column:
@@ -50,7 +57,7 @@ def strip_edge_punctuation(word: Column) -> Column:
 
 def clean_tokens(message: Column) -> Column:
     """The consumers' tokens: white-space pieces with edge punctuation stripped, empties dropped."""
-    stripped = F.transform(whitespace_pieces(message), strip_edge_punctuation)
+    stripped = F.transform(_split_on_whitespace(message), strip_edge_punctuation)
     return F.filter(stripped, lambda w: w != F.lit(""))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from msglens.operators.records import distinct_records
-from msglens.operators.running import BLOCK_ROWS, with_blocks
+from msglens.operators.running import BLOCK_ROWS, block_width, with_blocks
 
 DELAY_SECONDS = 5
 WINDOW_SIZE = "1 minute"
@@ -26,7 +26,8 @@ def late_records(
 ) -> DataFrame:
     keys = ("topic", "partition")
     rows = distinct_records(records, ["timestamp"]).where(F.col("timestamp").isNotNull())
-    rows = with_blocks(rows, block_rows, keys)
+    # One shuffle on (topic, partition, block); block maxima and the in-block window read it.
+    rows = with_blocks(rows, block_width(records, block_rows, keys)).repartition(*keys, "block")
     block_max = rows.groupBy(*keys, "block").agg(F.max("timestamp").alias("_b_max"))
     before_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carry = block_max.select(*keys, "block", F.max("_b_max").over(before_blocks).alias("_c_max"))

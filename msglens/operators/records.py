@@ -31,12 +31,20 @@ def distinct_records(records: DataFrame, columns=None) -> DataFrame:
 
     Rows equal in ``(topic, partition, offset)`` are identical copies, so a ``distinct`` over
     the record columns is the same as a de-duplication on the address, and it plans as a hash
-    aggregate (a first-value de-duplication of binary payloads would need a sort).
+    aggregate (a first-value de-duplication of binary payloads would need a sort). Hashing
+    the rows on the address first keeps the result partitioned by the address, so later
+    per-record aggregations (per message and word, say) need no further shuffle; copies are
+    rare, so a partial aggregate before that shuffle would not shrink it.
     ``columns`` (names or columns, derived from one row) replaces the payload columns, so a
     job that needs less than the payload shuffles less.
     """
     extra = ["timestamp", "value"] if columns is None else list(columns)
-    return records.select(*RECORD_KEY, *extra).distinct()
+    rows = records.select(*RECORD_KEY, *extra)
+    if rows.isStreaming:
+        # A stream keeps the addresses it has seen in its state store, so copies that arrive
+        # in later micro-batches, or are re-read, are dropped too.
+        return rows.dropDuplicates(RECORD_KEY)
+    return rows.repartition(*RECORD_KEY).distinct()
 
 
 def classified(records: DataFrame) -> DataFrame:

@@ -120,14 +120,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of one table as a stream, with its declared schema.
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read one table as a stream of Parquet files, with its declared schema.
 
-    New files dropped into ``path`` are picked up by later triggers; the checkpoint of the
-    consuming query records which files were read, so a restart resumes after them.
+    ``<data_dir>/<name>.parquet`` may be one file or a folder of files; files added to the
+    folder later are read by later triggers. The consuming query's checkpoint records which
+    files were read, so a restart resumes after them and never reads a file twice.
     """
     configure(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("basePath", data_dir.rstrip("/"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    # A one-character class makes the path a glob, which the file source accepts for a single
+    # file as well as for a folder.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
