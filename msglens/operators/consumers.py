@@ -24,7 +24,7 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     Last means greatest ``committed_at``, ties to the greater offset; a rewind that is the
     last commit stands. Identical repeated commit rows count once.
     """
-    c = commits.distinct()
+    c = commits.dropDuplicates() if commits.isStreaming else commits.distinct()
     last = F.max(pack_pair(F.unix_micros(F.col("committed_at")), F.col("committed_offset")))
     agg = c.groupBy(*PARTITION_KEY).agg(F.count("*").alias("commits"), last.alias("_last"))
     return agg.select(

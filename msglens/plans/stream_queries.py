@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from msglens.session import job_dir
 from msglens.sources.tables import stream_table
-from msglens.streaming import log_jobs
+from msglens.streaming import consumer_jobs, ingest_jobs, log_jobs
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +60,41 @@ def stream_all_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamped echo, all-time word counts and statistics from one stream; returns the counts."""
     return log_jobs.all_time_job(spark, _stream(spark, data_dir), job_dir(spark, "all_time_job"))["words"]
+
+
+def stream_top_words_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 clean words per topic, re-ranked on every trigger; returns the last ranking."""
+    return log_jobs.top_words_complete_job(spark, _stream(spark, data_dir), job_dir(spark, "stream_top_words_complete"))
+
+
+def stream_approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter clean words per topic and closed one-minute window."""
+    return log_jobs.approx_top_words_job(spark, _stream(spark, data_dir), job_dir(spark, "stream_approx_top_words"))
+
+
+def stream_commit_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current committed position per group and partition, merged from the commit stream."""
+    commits = stream_table(spark, data_dir, "consumer_commits")
+    return consumer_jobs.commit_positions_job(spark, commits, job_dir(spark, "stream_commit_positions"))
+
+
+def inspect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspector over the whole log: records as read, payload entries, committed position."""
+    return consumer_jobs.inspect_job(spark, _stream(spark, data_dir), job_dir(spark, "inspect_job"))
+
+
+def stream_timed_summary(spark: SparkSession, data_dir: str, seconds: float = 60.0) -> DataFrame:
+    """Read the log for at most ``seconds``, stop, and summarise what was read per topic."""
+    return consumer_jobs.timed_summary_job(spark, _stream(spark, data_dir), job_dir(spark, "stream_timed_summary"), seconds)
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate request files as they arrive; returns the published log records."""
+    requests = stream_table(spark, data_dir, "requests")
+    return ingest_jobs.produce_job(spark, requests, job_dir(spark, "stream_ingest"))["published"]
+
+
+def produce_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The producer's whole job: validation rows, with accepted messages published and rejections kept."""
+    requests = stream_table(spark, data_dir, "requests")
+    return ingest_jobs.produce_job(spark, requests, job_dir(spark, "produce_messages"))["validated"]

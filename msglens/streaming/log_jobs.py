@@ -27,7 +27,8 @@ from pyspark.sql import types as T
 
 from msglens.functions.text import message_length
 from msglens.operators import records as rec
-from msglens.operators.words import WINDOW_SIZE, explode_space_words
+from msglens.functions.text import clean_tokens
+from msglens.operators.words import WINDOW_SIZE, arrival_position, explode_space_words
 from msglens.streaming.runner import (
     drain,
     latest_per_key,
@@ -286,3 +287,115 @@ def all_time_job(
         "words": latest_per_key(spark, o.out("words"), WORD_COUNT_SCHEMA, ["topic", "word"]),
         "stats": latest_per_key(spark, o.out("stats"), STATS_SCHEMA, ["topic"]),
     }
+
+
+TOP_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("word", T.StringType()),
+        T.StructField("word_count", T.LongType()),
+    ]
+)
+APPROX_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("word", T.StringType()),
+        T.StructField("est_count", T.LongType()),
+    ]
+)
+DROPS_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("input_rows", T.LongType()),
+     T.StructField("dropped_rows", T.LongType()), T.StructField("watermark", T.StringType())]
+)
+
+
+def top_words_complete_job(
+    spark: SparkSession, records: DataFrame, work_dir: str, k: int = 10, available_now: bool = True
+) -> DataFrame:
+    """The full current top-k ranking per topic, recomputed on every trigger.
+
+    Clean-token counts with each word's first appearance are kept as streaming state
+    (complete mode re-emits all of it on each trigger); each trigger ranks that table and
+    writes the whole ranking as the batch's output. The current ranking is the latest batch.
+    """
+    use_rocksdb(spark)
+    o = Outputs(work_dir)
+    ok = rec.classified(records).where(F.col("status") == "ok")
+    words = ok.select("topic", "partition", "offset", F.posexplode(clean_tokens(F.col("message"))).alias("pos", "word"))
+    counts = words.groupBy("topic", "word").agg(
+        F.count("*").alias("word_count"),
+        F.min(arrival_position(F.col("offset"), F.col("partition"), F.col("pos"))).alias("first_seen"),
+    )
+    out = o.out("ranking")
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import Window
+
+        order = Window.partitionBy("topic").orderBy(F.col("word_count").desc(), F.col("first_seen").asc())
+        ranked = batch.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+        ranked.select(*TOP_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    q = counts.writeStream.outputMode("complete").foreachBatch(rank).option("checkpointLocation", o.checkpoint("ranking"))
+    q = (q.trigger(availableNow=True) if available_now else q).start()
+    if available_now:
+        drain(q)
+    batches = read_output(spark, out, T.StructType([*TOP_SCHEMA.fields, T.StructField("batch", T.LongType())]))
+    last = batches.agg(F.max("batch")).collect()[0][0]
+    return batches.where(F.col("batch") == last).select(*TOP_SCHEMA.fieldNames())
+
+
+def approx_top_words_job(
+    spark: SparkSession, records: DataFrame, work_dir: str, support: float = 0.01,
+    delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE, available_now: bool = True,
+) -> DataFrame:
+    """Heavy-hitter clean words per topic and closed window, with state bounded by the watermark.
+
+    The windowed counts are emitted once per closed window, all words of a window in the same
+    micro-batch, so each batch can compare a word's count with its window's token total.
+    """
+    use_rocksdb(spark)
+    o = Outputs(work_dir)
+    ok = rec.classified(records).where((F.col("status") == "ok") & F.col("timestamp").isNotNull())
+    timed = ok.withWatermark("timestamp", delay)
+    words = timed.select("topic", "timestamp", F.explode(clean_tokens(F.col("message"))).alias("word"))
+    counts = words.groupBy("topic", F.window("timestamp", size).alias("w"), "word").agg(F.count("*").alias("n"))
+    out = o.out("heavy")
+
+    def keep_heavy(batch: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import Window
+
+        per_window = Window.partitionBy("topic", "w")
+        heavy = batch.withColumn("_total", F.sum("n").over(per_window)).where(F.col("n") >= F.lit(support) * F.col("_total"))
+        heavy.select(
+            "topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word",
+            F.col("n").alias("est_count"),
+        ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    q = counts.writeStream.outputMode("append").foreachBatch(keep_heavy).option("checkpointLocation", o.checkpoint("heavy"))
+    q = (q.trigger(availableNow=True) if available_now else q).start()
+    if available_now:
+        drain(q)
+    return read_output(spark, out, APPROX_SCHEMA)
+
+
+def late_data_job(spark: SparkSession, records: DataFrame, work_dir: str) -> dict[str, DataFrame]:
+    """Windowed statistics over an arrival schedule, with the rows each batch dropped as late.
+
+    ``records`` should be a stream that delivers the schedule one file per trigger. Returns the
+    emitted windows and, per micro-batch, its input rows, the rows the watermark dropped and
+    the watermark in force.
+    """
+    use_rocksdb(spark)
+    o = Outputs(work_dir)
+    q = start_append(windowed_stats_stream(records), o.out("stats"), o.checkpoint("stats"), True)
+    drain(q)
+    report = []
+    for p in q.recentProgress:
+        dropped = sum(int(s.get("numRowsDroppedByWatermark", 0)) for s in p.get("stateOperators", []))
+        report.append((int(p["batchId"]), int(p["numInputRows"]), dropped, p.get("eventTime", {}).get("watermark")))
+    drops = spark.createDataFrame(report, DROPS_SCHEMA)
+    drops.write.mode("overwrite").parquet(o.out("drops"))
+    return {"stats": read_output(spark, o.out("stats"), WINDOWED_STATS_SCHEMA), "drops": spark.read.parquet(o.out("drops"))}

@@ -72,7 +72,7 @@ def drain(*queries: StreamingQuery) -> None:
 def read_output(spark: SparkSession, out: str, schema) -> DataFrame:
     """Everything an append output holds; empty with ``schema`` when nothing was written."""
     try:
-        return spark.read.schema(schema).parquet(out)
+        return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
