@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from msglens.session import job_dir
-from msglens.sources.tables import stream_table
-from msglens.streaming import consumer_jobs, ingest_jobs, log_jobs
+from msglens.sources.tables import read_table, stream_table
+from msglens.streaming import consumer_jobs, ingest_jobs, log_jobs, running_jobs
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +98,21 @@ def produce_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The producer's whole job: validation rows, with accepted messages published and rejections kept."""
     requests = stream_table(spark, data_dir, "requests")
     return ingest_jobs.produce_job(spark, requests, job_dir(spark, "produce_messages"))["validated"]
+
+
+def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running length statistics after every string message of the live log."""
+    return running_jobs.running_job(spark, _stream(spark, data_dir), job_dir(spark, "stream_running_stats"),
+        catalog=read_table(spark, data_dir, "topics"))["stats"]
+
+
+def stream_running_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running top five words after every string message of the live log."""
+    return running_jobs.running_job(spark, _stream(spark, data_dir), job_dir(spark, "stream_running_top_words"),
+        catalog=read_table(spark, data_dir, "topics"))["top"]
+
+
+def analytics_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analytics consumer: running top five and running statistics; returns the statistics."""
+    return running_jobs.running_job(spark, _stream(spark, data_dir), job_dir(spark, "analytics_consumer_job"),
+        catalog=read_table(spark, data_dir, "topics"))["stats"]

@@ -64,3 +64,15 @@ def test_stream_approx_top_words(spark, data_dir):
     for (topic, start, w), c in got.items():
         n = sum(counts[(topic, start)].values())
         assert counts[(topic, start)][w] >= 0.005 * n
+
+
+def test_stream_running_outputs(spark, data_dir):
+    from msglens.operators import running
+    from msglens.sources.tables import stream_table
+    from msglens.session import job_dir
+    from msglens.streaming import running_jobs
+
+    out = running_jobs.running_job(spark, stream_table(spark, data_dir, "records"), job_dir(spark, "t"), block_rows=50)
+    records = read_table(spark, data_dir, "records")
+    assert sorted(plain_rows(out["stats"])) == sorted(plain_rows(running.running_message_stats(records)))
+    assert sorted(plain_rows(out["top"])) == sorted(plain_rows(running.running_top_words(records)))
