@@ -179,3 +179,8 @@ SELECT d.topic, d."partition", count(*) AS records, min("offset") AS first_offse
 FROM d LEFT JOIN topics t ON d.topic = t.topic
 GROUP BY d.topic, d."partition"
 """
+
+
+def quarantine_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct records per topic and payload status: the report that goes with the quarantine."""
+    return rec.status_counts(_records(spark, data_dir))

@@ -116,3 +116,14 @@ def analytics_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics consumer: running top five and running statistics; returns the statistics."""
     return running_jobs.running_job(spark, _stream(spark, data_dir), job_dir(spark, "analytics_consumer_job"),
         catalog=read_table(spark, data_dir, "topics"))["stats"]
+
+
+def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries tracked as send attempts stream in; returns the current audit table."""
+    from msglens.operators.ingest import validate_requests
+    from msglens.streaming.delivery_jobs import delivery_audit_job
+
+    validated = validate_requests(read_table(spark, data_dir, "requests"))
+    sends = stream_table(spark, data_dir, "send_log")
+    records = read_table(spark, data_dir, "records")
+    return delivery_audit_job(spark, validated, sends, records, job_dir(spark, "stream_delivery_audit"))

@@ -76,3 +76,8 @@ def test_stream_running_outputs(spark, data_dir):
     records = read_table(spark, data_dir, "records")
     assert sorted(plain_rows(out["stats"])) == sorted(plain_rows(running.running_message_stats(records)))
     assert sorted(plain_rows(out["top"])) == sorted(plain_rows(running.running_top_words(records)))
+
+
+def test_stream_delivery_audit(spark, data_dir):
+    got = sorted(plain_rows(sq.stream_delivery_audit(spark, data_dir)), key=str)
+    assert got == sorted(plain_rows(rq.delivery_audit(spark, data_dir)), key=str)
