@@ -2,9 +2,9 @@
 
 Two tokenizers are in use and they give different answers on purpose:
 
-* the *space* tokenizer of the SQL jobs lower-cases and splits at every single U+0020, keeping
+* the *space* tokenizer of the windowed and all-time jobs lower-cases and splits at every single U+0020, keeping
   empty tokens, so punctuation, tabs and newlines stay inside tokens;
-* the *clean* tokenizer of the consumers lower-cases, splits on runs of white space, strips
+* the *clean* tokenizer of the consumer summaries and rankings lower-cases, splits on runs of white space, strips
   edge punctuation from each piece and drops what is left empty.
 
 Lower-casing is Spark's ``lower``: the Unicode default full mapping with the context-sensitive

@@ -1,14 +1,15 @@
 """Consumer-group positions over the commit log, lag and incremental reads.
 
 Offsets of one partition are cut into fixed-width offset buckets, which turns "records at or
-after a group's position" into an equi-join on ``(topic, partition, bucket)`` plus a join to
-small per-bucket totals, so that no task ever holds a whole partition of the log and no
-record is paired with every group.
+after a group's position" into an equi-join on ``(topic, partition, bucket)`` for the
+position's own bucket plus a range-frame sum over the small per-bucket totals for the later
+buckets, so that no task ever holds a whole partition of the log and no record is paired
+with every group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from msglens.functions.ordering import pack_pair, unpack_major, unpack_minor
@@ -55,13 +56,26 @@ def consumer_lag(commits: DataFrame, records: DataFrame, bucket: int = OFFSET_BU
         .groupBy(*PARTITION_KEY)
         .agg(F.count("*").alias("_n_same"), F.min("timestamp").alias("_old_same"))
     )
-    # Whole buckets above the position's bucket, from their totals.
+    # Whole buckets above the position's bucket: the positions ride along as marker rows in
+    # the per-partition bucket table, and a range frame sums every later bucket. The window
+    # holds one partition's buckets (its offset span over the bucket width), never its records.
+    markers = pos.select(
+        *PARTITION_KEY, "_bucket", F.lit(0).cast("long").alias("_n"),
+        F.lit(None).cast("timestamp").alias("_oldest"), F.lit(True).alias("_marker"),
+    )
+    totals = buckets.select(
+        F.lit(None).cast("string").alias("group_id"), "topic", "partition", "_bucket", "_n", "_oldest",
+        F.lit(False).alias("_marker"),
+    )
+    later = Window.partitionBy("topic", "partition").orderBy("_bucket").rangeBetween(1, Window.unboundedFollowing)
     above = (
-        pos.select(*PARTITION_KEY, F.col("_bucket").alias("_pos_bucket"))
-        .join(buckets, ["topic", "partition"])
-        .where(F.col("_bucket") > F.col("_pos_bucket"))
-        .groupBy(*PARTITION_KEY)
-        .agg(F.sum("_n").alias("_n_above"), F.min("_oldest").alias("_old_above"))
+        markers.unionByName(totals)
+        .select(
+            *PARTITION_KEY, "_marker",
+            F.sum("_n").over(later).alias("_n_above"), F.min("_oldest").over(later).alias("_old_above"),
+        )
+        .where(F.col("_marker"))
+        .drop("_marker")
     )
     return (
         latest.join(ends, ["topic", "partition"], "left")
@@ -86,8 +100,10 @@ def resume_group_read(commits: DataFrame, records: DataFrame, group_id: str) ->
     the group never committed it.
     """
     latest = latest_commits(commits).where(F.col("group_id") == group_id)
-    group_topics = latest.select("topic").distinct()
-    positions = latest.select("topic", "partition", "committed_offset")
+    # One group's positions: at most one row per partition of the cluster's topics, a
+    # catalog-sized table, broadcast so the log is never shuffled by topic.
+    group_topics = F.broadcast(latest.select("topic").distinct())
+    positions = F.broadcast(latest.select("topic", "partition", "committed_offset"))
     log = distinct_records(records).join(group_topics, "topic", "left_semi")
     return (
         log.join(positions, ["topic", "partition"], "left")

@@ -62,7 +62,7 @@ def classify_records(records: DataFrame) -> DataFrame:
 
 
 def typed_messages(records: DataFrame) -> DataFrame:
-    """The log as the SQL jobs' typed ``message`` table.
+    """The log as a typed ``message`` table, the source of the windowed and all-time jobs.
 
     Keeps records whose payload is a JSON object. ``message`` is the string value, the JSON
     text of a number, boolean, list or object, or NULL for a missing key or a JSON null.

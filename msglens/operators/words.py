@@ -160,7 +160,9 @@ def heavy_hitters(records: DataFrame, support: float = 0.001) -> DataFrame:
     network to one row per task and distinct word, and exact counts satisfy any error bound.
     """
     counts = clean_word_count(records)
-    totals = counts.groupBy("topic").agg(F.sum("word_count").alias("_n"))
+    # One row per topic: bounded by the topic catalog, broadcast so that the vocabulary is
+    # not shuffled by topic (a hot topic's words would land on one task).
+    totals = F.broadcast(counts.groupBy("topic").agg(F.sum("word_count").alias("_n")))
     return (
         counts.join(totals, "topic")
         .where(F.col("word_count") >= F.lit(support) * F.col("_n"))

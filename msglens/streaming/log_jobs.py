@@ -1,4 +1,4 @@
-"""The reference programs re-built as Structured Streaming jobs over the log.
+"""The platform's log jobs as Structured Streaming queries.
 
 Each job reads the log (a folder of Parquet record files, or a Kafka topic through
 :mod:`msglens.sources.kafka`) as a stream, applies the same operators as the batch queries,

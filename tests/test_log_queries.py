@@ -202,12 +202,15 @@ def test_payload_entries_and_key_counts(spark, data_dir, log):
             key_records[(r["topic"], k)] += 1
     got = plain_rows(q.payload_entries(spark, data_dir))
     # Numbers are compared by value: the compact text of a number is normalised.
-    norm = lambda rows: sorted((t, p, o, pos, k, _num(v)) for t, p, o, pos, k, v in rows)
-    assert norm(got) == norm(entries)
+    assert _norm_entries(got) == _norm_entries(entries)
     counts = sorted((t, k, n, round(n / objects[t], 9)) for (t, k), n in key_records.items())
     assert sorted(plain_rows(q.payload_key_counts(spark, data_dir))) == counts
 
 
+def _norm_entries(rows):
+    return sorted((t, p, o, pos, k, _num(v)) for t, p, o, pos, k, v in rows)
+
+
 def _num(v):
     try:
         return float(v)

@@ -153,8 +153,11 @@ def test_event_props_entries(spark, data_dir):
             text = v if isinstance(v, str) and not isinstance(v, model.Raw) else model.compact(v)
             expected.append((e["event_id"], doc.keys_in_order.index(k), k, text))
     got = plain_rows(eq.event_props_entries(spark, data_dir))
-    norm = lambda rows: sorted((a, b, c, _num(d)) for a, b, c, d in rows)
-    assert norm(got) == norm(expected)
+    assert _norm(got) == _norm(expected)
+
+
+def _norm(rows):
+    return sorted((a, b, c, _num(d)) for a, b, c, d in rows)
 
 
 def _num(v):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 import model
 from conftest import plain_rows
@@ -31,11 +30,14 @@ def test_stream_timed_summary_drained(spark, data_dir):
     assert got == sorted(plain_rows(q.run_summary(spark, data_dir)))
 
 
+def _decoded(rows):
+    return sorted((r, t, k, json.loads(v.decode())["message"]) for r, t, k, v in rows)
+
+
 def test_stream_ingest_and_produce(spark, data_dir):
     published = plain_rows(sq.stream_ingest(spark, data_dir))
     want = plain_rows(rq.publish_records(spark, data_dir))
-    decode = lambda rows: sorted((r, t, k, json.loads(v.decode())["message"]) for r, t, k, v in rows)
-    assert decode(published) == decode(want)
+    assert _decoded(published) == _decoded(want)
     validated = sorted(plain_rows(sq.produce_messages(spark, data_dir)), key=str)
     batch = rq.validate_requests(spark, data_dir).select("request_id", "received_at", "accepted", "reason")
     assert validated == sorted(plain_rows(batch), key=str)
