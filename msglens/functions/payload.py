@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from msglens.session import configure
+
 _HIGH = r"\\u[dD][89abAB][0-9a-fA-F]{2}"
 _LOW = r"\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 # A \u escape that starts after an even run of backslashes is a real escape.
@@ -70,6 +72,8 @@ def materialize(df: DataFrame, **exprs: Column) -> DataFrame:
 
 def with_json_document(df: DataFrame, text: str, prefix: str = "_j") -> DataFrame:
     """Add ``{prefix}_valid`` (strict validity) and ``{prefix}_doc`` (the parsed variant)."""
+    # The duplicate-key setting is read when the parse expression is analysed.
+    configure(df.sparkSession)
     t = F.col(text)
     df = materialize(
         df,

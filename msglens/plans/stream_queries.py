@@ -103,13 +103,13 @@ def produce_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running length statistics after every string message of the live log."""
     return running_jobs.running_job(spark, _stream(spark, data_dir), job_dir(spark, "stream_running_stats"),
-        catalog=read_table(spark, data_dir, "topics"))["stats"]
+        catalog=read_table(spark, data_dir, "topics"), outputs=("stats",))["stats"]
 
 
 def stream_running_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running top five words after every string message of the live log."""
     return running_jobs.running_job(spark, _stream(spark, data_dir), job_dir(spark, "stream_running_top_words"),
-        catalog=read_table(spark, data_dir, "topics"))["top"]
+        catalog=read_table(spark, data_dir, "topics"), outputs=("top",))["top"]
 
 
 def analytics_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
