@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msglens.llm import token_files, word_bpe
+from msglens.llm import quality, secrets, token_files, warc, word_bpe
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,39 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(files).select(
         "doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32")
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from three quarters of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit_table(documents.join(labels, "doc_id"), key="doc_id")
+    return quality.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record as read back from the archives of all pages."""
+    archives = warc.write_archives(_table(spark, data_dir, "pages"))
+    return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's credentials by kind; a source is an owner and a document a repository."""
+    documents = _table(spark, data_dir, "documents")
+    found = secrets.find_secrets(documents, ["doc_id"], owner=F.col("source"), repository=F.col("doc_id"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "opaque")), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )

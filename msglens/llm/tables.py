@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 
 from msglens.session import job_dir
@@ -37,3 +38,8 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Ite
         held += size
     if first < len(sizes):
         yield batch.slice(first)
+
+
+def open_store(uri: str) -> tuple[pafs.FileSystem, str]:
+    """The file system that holds ``uri``, and the path on it; a bare path is a shared mount."""
+    return pafs.FileSystem.from_uri(uri if ":/" in uri else f"file://{uri}")

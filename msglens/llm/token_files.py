@@ -23,14 +23,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from msglens.llm.pieces import PieceIds, pack_ids, part_marks
-from msglens.llm.tables import stored
+from msglens.llm.tables import open_store, stored
 from msglens.llm.word_bpe import read_spec
 from msglens.session import job_dir
 
@@ -208,10 +207,6 @@ def _encoder(spec: str) -> _LibraryEncoder:
     return _LibraryEncoder(spec)
 
 
-def _open(uri: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
-
-
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every whole text, append ``end_id`` and write the ids in order of ``doc_id``.
 
@@ -230,10 +225,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id:
             if not batch.num_rows:
                 continue
             if writer is None:
-                store, at = _open(folder)
+                store, at = open_store(folder)
                 store.create_dir(at)
                 path = f"{folder}/{part:06d}-{uuid.uuid4().hex}.ids"
-                out = store.open_output_stream(_open(path)[1])
+                out = store.open_output_stream(open_store(path)[1])
                 writer = _Writer(out)
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 packed = encoder.encode(value.as_py()) if value.is_valid else b""
@@ -261,7 +256,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store, at = _open(row["path"])
+                store, at = open_store(row["path"])
                 rows, held = [], 0
                 with store.open_input_file(at) as file:
                     for doc_id, before, ids in _documents(file):
