@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msglens.llm import quality, secrets, token_files, warc, word_bpe
+from msglens.llm import mixing, quality, secrets, sharding, token_files, warc, word_bpe
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "opaque")), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 5, 2, 1 in turn."""
+    return mixing.mix(_table(spark, data_dir, "documents"), ["doc_id"])
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 contiguous shards of nearly equal size."""
+    placed = sharding.balance(_table(spark, data_dir, "documents"), shards=24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
