@@ -107,19 +107,21 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> list[float]:
     return (w / scale).tolist()
 
 
-def fit_table(labelled: DataFrame, key: str, most_texts: int = 2000, text: str = "text", label: str = "label") -> QualityModel:
-    """Fit on a table with ``text`` and a 0/1 ``label``.
+def sample_texts(
+    labelled: DataFrame, key: str, most_texts: int = 2000, text: str = "text", label: str = "label"
+) -> tuple[list[str], list[str], float]:
+    """Good and bad texts from a table with a 0/1 ``label``, and the share of good ones in it.
 
     The driver sees ``most_texts`` texts of each label at most, chosen by a hash of ``key``; the
-    share of good texts is counted over all rows.
+    share is counted over all rows.
     """
     usable = labelled.where(F.col(label).isin(0, 1) & (F.length(text) > 0))
     counts = {r[0]: r[1] for r in usable.groupBy(F.col(label).cast("int")).count().collect()}
-    texts = [
+    good, bad = (
         [r[0] for r in usable.where(F.col(label) == k).orderBy(F.xxhash64(key), key).limit(most_texts).select(text).collect()]
         for k in (1, 0)
-    ]
-    return fit(*texts, good_share=counts.get(1, 0) / max(1, sum(counts.values())))
+    )
+    return good, bad, counts.get(1, 0) / max(1, sum(counts.values()))
 
 
 @functools.lru_cache(maxsize=2)

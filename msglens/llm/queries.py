@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msglens.llm import mixing, quality, secrets, sharding, token_files, warc, word_bpe
+from msglens.llm import lines, mixing, quality, secrets, sharding, token_files, warc, word_bpe
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,14 +44,24 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _held_out() -> Column:
+    """A quarter of the documents, whose labels are never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def _labelled_texts(documents: DataFrame, data_dir: str) -> tuple[list[str], list[str], float]:
+    """A bounded sample of good and bad texts, and the share of good ones."""
+    labels = _table(documents.sparkSession, data_dir, "labels").where(~_held_out())
+    rows = documents.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    return quality.sample_texts(rows, key="doc_id")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learnt from three quarters of the labelled ones."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit_table(documents.join(labels, "doc_id"), key="doc_id")
+    model = quality.fit(*_labelled_texts(documents, data_dir))
     return quality.score(documents, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
 
 
@@ -91,3 +101,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's line and word figures, and whether its content share keeps it."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    good, bad, _ = _labelled_texts(documents, data_dir)
+    judged = lines.apply_rules(lines.judge(documents, lines.fit(good, bad)))
+    return judged.select("doc_id", "lines.*", "base_failed", "kept")
