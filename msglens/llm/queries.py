@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msglens.llm import lines, mixing, quality, secrets, sharding, token_files, warc, word_bpe
+from msglens.llm import lines, mixing, neighbours, quality, secrets, sharding, token_files, warc, word_bpe
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -109,3 +109,8 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     good, bad, _ = _labelled_texts(documents, data_dir)
     judged = lines.apply_rules(lines.judge(documents, lines.fit(good, bad)))
     return judged.select("doc_id", "lines.*", "base_failed", "kept")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one, by inner product."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
