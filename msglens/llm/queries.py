@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msglens.llm import lines, mixing, neighbours, quality, secrets, sharding, token_files, warc, word_bpe
+from msglens.llm import lines, mixing, neighbours, quality, secrets, sharding, similar, token_files, warc, word_bpe
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,14 +44,14 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _held_out() -> Column:
+def held_out() -> Column:
     """A quarter of the documents, whose labels are never learnt from."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def _labelled_texts(documents: DataFrame, data_dir: str) -> tuple[list[str], list[str], float]:
+def labelled_texts(documents: DataFrame, data_dir: str) -> tuple[list[str], list[str], float]:
     """A bounded sample of good and bad texts, and the share of good ones."""
-    labels = _table(documents.sparkSession, data_dir, "labels").where(~_held_out())
+    labels = _table(documents.sparkSession, data_dir, "labels").where(~held_out())
     rows = documents.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
     return quality.sample_texts(rows, key="doc_id")
 
@@ -59,9 +59,9 @@ def _labelled_texts(documents: DataFrame, data_dir: str) -> tuple[list[str], lis
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learnt from three quarters of the labelled ones."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    model = quality.fit(*_labelled_texts(documents, data_dir))
+    model = quality.fit(*labelled_texts(documents, data_dir))
     return quality.score(documents, model).select(
-        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
 
 
@@ -106,7 +106,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's line and word figures, and whether its content share keeps it."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    good, bad, _ = _labelled_texts(documents, data_dir)
+    good, bad, _ = labelled_texts(documents, data_dir)
     judged = lines.apply_rules(lines.judge(documents, lines.fit(good, bad)))
     return judged.select("doc_id", "lines.*", "base_failed", "kept")
 
@@ -114,3 +114,8 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth one, by inner product."""
     return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shingle count and group of documents that share nine tenths of theirs."""
+    return similar.similar_groups(_table(spark, data_dir, "documents"))
