@@ -119,7 +119,7 @@ def mix(
     mixed = F.xxhash64(*keep)
     sized = stored(
         docs.select(
-            *keep, F.col(source).alias("source"), word_count(F.col(text)).alias("size"), mixed.alias("_hash"),
+            F.struct(*keep).alias("_keep"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), mixed.alias("_hash"),
             F.pmod(F.shiftrightunsigned(mixed, 20), F.lit(BANDS)).alias("_band"), F.monotonically_increasing_id().alias("_row"),
         ),
         "mix-sizes",
@@ -145,5 +145,5 @@ def mix(
         .agg(F.sum(F.greatest(overlap, F.lit(0))).alias("taken"))
     )
     return placed.join(taken, "_row", "left").select(
-        *keep, "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "_keep.*", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
