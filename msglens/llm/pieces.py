@@ -31,7 +31,7 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 class PieceIds:
     """Maps pieces to ids through ``encode``; forgets all pieces once they hold too much text."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], most_chars: int = 10_000_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most_chars: int = 5_000_000) -> None:
         self._encode, self._most_chars = encode, most_chars
         self._known: dict[str, bytes] = {}
         self._chars = 0
