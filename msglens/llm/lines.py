@@ -194,7 +194,13 @@ def fit(good: list[str], bad: list[str], common_texts: int = 10) -> Model:
     All lines of bad texts count as boilerplate; so do, in good texts, lines that repeat an
     earlier one or that ``common_texts`` texts share.
     """
-    lines, _ = describe(pa.array([*good, *bad], pa.string()))
+    texts = pa.RecordBatch.from_arrays([pa.array([*good, *bad], pa.string())], ["text"])
+    parts, before = [], 0
+    for batch in text_slices(texts, "text"):
+        part = describe(batch.column(0))[0]
+        parts.append(part._replace(text=part.text + before))
+        before += batch.num_rows
+    lines = Lines(*[np.concatenate(columns) for columns in zip(*parts, strict=True)]) if parts else describe(texts.column(0))[0]
     _, place, texts = np.unique(lines.key, return_inverse=True, return_counts=True)
     labels = (lines.text < len(good)) & (lines.features[:, 7] == 0) & (texts[place] < common_texts)
     return train(lines, labels.astype(np.int64))

@@ -23,7 +23,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut ``batch`` into runs of rows whose texts hold about ``limit`` bytes, one row at least.
 
     Vectorised text scans need several bytes of memory per character; this bounds them
