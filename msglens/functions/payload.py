@@ -26,10 +26,9 @@ from msglens.session import configure
 
 _HIGH = r"\\u[dD][89abAB][0-9a-fA-F]{2}"
 _LOW = r"\\u[dD][c-fC-F][0-9a-fA-F]{2}"
-# A \u escape that starts after an even run of backslashes is a real escape.
-_ESCAPE_START = r"(?<!\\)(?:\\\\)*"
-# A high surrogate escape not followed by a low one, or a low one not preceded by a high one.
-LONE_SURROGATE_ESCAPE = _ESCAPE_START + "(?:" + _HIGH + "(?!" + _LOW + ")|(?<!" + _HIGH + ")" + _LOW + ")"
+# A high surrogate escape not followed by a low one, or a low one not preceded by a high one, in
+# text whose escaped backslashes are blanked out, so that every \u left starts an escape.
+LONE_SURROGATE_ESCAPE = "(?:" + _HIGH + "(?!" + _LOW + ")|(?<!" + _HIGH + ")" + _LOW + ")"
 
 # The last top-level-looking "message": <number> in a document, to recover a number's text as
 # written (the variant form normalises -0 to 0 and 1.50 to 1.5).
@@ -80,7 +79,8 @@ def with_json_document(df: DataFrame, text: str, prefix: str = "_j") -> DataFram
         **{
             f"{prefix}_wrapped": F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))),
             f"{prefix}_closes_once": F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2,
-            f"{prefix}_lone": (F.instr(t, "\\u") > 0) & t.rlike(LONE_SURROGATE_ESCAPE),
+            f"{prefix}_lone": (F.instr(t, "\\u") > 0)
+            & F.replace(t, F.lit("\\\\"), F.lit("__")).rlike(LONE_SURROGATE_ESCAPE),
         },
     )
     w = F.col(f"{prefix}_wrapped")
@@ -129,15 +129,14 @@ def scalar_text(text: Column, msg: Column, msg_type: Column) -> Column:
     written_matches = (written != F.lit("")) & (
         written.cast("double") == F.try_variant_get(msg, "$", "double")
     )
-    compact = F.get_json_object(text, "$.message")
-    repeated_key = F.size(F.filter(F.json_object_keys(text), lambda k: k == F.lit("message"))) > 1
+    # Reading the key as a string keeps the last occurrence, with its own keys in document order.
+    compact = F.get_json_object(F.from_json(text, "message string")["message"], "$")
     return (
         F.when(msg_type == F.lit("VOID"), F.lit(None).cast("string"))
         .when(msg_type == F.lit("STRING"), as_string(msg))
         .when(msg_type == F.lit("BOOLEAN"), as_string(msg))
         .when(is_number, F.when(written_matches, written).otherwise(as_string(msg)))
-        .when(repeated_key | compact.isNull(), F.to_json(msg))
-        .otherwise(compact)
+        .otherwise(F.coalesce(compact, F.to_json(msg)))
     )
 
 

@@ -9,15 +9,16 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-
 from conftest import plain_rows
 from msglens.functions.text import clean_tokens, message_length, one_decimal, space_tokens, words_in_message
 from msglens.operators import ingest, running, stats, words
+from msglens.operators import records as rec
 from msglens.operators.records import classify_records, typed_messages
 from msglens.sources.tables import RECORDS, REQUESTS, stream_table
-from msglens.streaming import log_jobs
+from msglens.streaming import log_jobs, running_jobs
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
@@ -110,9 +111,9 @@ def test_publish_round_trip(spark):
 
 
 MESSAGES = [
-    "Hello from Kafka!",
-    "Test message for PyFlink job",
-    "hello,  HELLO kafka",
+    "Hello from Oslo!!",
+    "Sunny weather on Tuesday now",
+    "hello,  HELLO oslo!",
     "don't\tstop ... (now)",
     "?! ",
 ]
@@ -122,16 +123,16 @@ def test_tokenizers_and_lengths(spark):
     df = spark.createDataFrame([(m,) for m in MESSAGES], "m string")
     got = df.select(space_tokens(F.col("m")), clean_tokens(F.col("m")), message_length(F.col("m")), words_in_message(F.col("m"))).collect()
     assert [list(r[0]) for r in got] == [
-        ["hello", "from", "kafka!"],
-        ["test", "message", "for", "pyflink", "job"],
-        ["hello,", "", "hello", "kafka"],
+        ["hello", "from", "oslo!!"],
+        ["sunny", "weather", "on", "tuesday", "now"],
+        ["hello,", "", "hello", "oslo!"],
         ["don't\tstop", "...", "(now)"],
         ["?!", ""],
     ]
     assert [list(r[1]) for r in got] == [
-        ["hello", "from", "kafka"],
-        ["test", "message", "for", "pyflink", "job"],
-        ["hello", "hello", "kafka"],
+        ["hello", "from", "oslo"],
+        ["sunny", "weather", "on", "tuesday", "now"],
+        ["hello", "hello", "oslo"],
         ["don't", "stop", "(now)"],
         [],
     ]
@@ -159,9 +160,9 @@ def _timed(spark, offsets_times_messages):
 
 
 SAMPLE = [
-    (0, T0 + dt.timedelta(seconds=1), "Hello from Kafka!"),
-    (1, T0 + dt.timedelta(seconds=30), "Test message for PyFlink job"),
-    (2, T0 + dt.timedelta(seconds=59, milliseconds=999), "hello,  HELLO kafka"),
+    (0, T0 + dt.timedelta(seconds=1), "Hello from Oslo!!"),
+    (1, T0 + dt.timedelta(seconds=30), "Sunny weather on Tuesday now"),
+    (2, T0 + dt.timedelta(seconds=59, milliseconds=999), "hello,  HELLO oslo!"),
     (3, T0 + dt.timedelta(minutes=1), "don't\\tstop ... (now)"),
     (4, T0 + dt.timedelta(minutes=1, seconds=10), "?! "),
 ]
@@ -183,8 +184,8 @@ def test_window_edges_and_stats(spark):
 def test_top_words_ties_go_to_first_seen(spark):
     got = words.top_words(_timed(spark, SAMPLE), 10).orderBy("rank").collect()
     assert [(r["word"], r["word_count"]) for r in got] == [
-        ("hello", 3), ("kafka", 2), ("from", 1), ("test", 1), ("message", 1),
-        ("for", 1), ("pyflink", 1), ("job", 1), ("don't", 1), ("stop", 1),
+        ("hello", 3), ("oslo", 2), ("from", 1), ("sunny", 1), ("weather", 1),
+        ("on", 1), ("tuesday", 1), ("now", 1), ("don't", 1), ("stop", 1),
     ]
 
 
@@ -196,8 +197,8 @@ def test_running_results(spark):
     ]
     tops = running.running_top_words(records, 5, 2, 2).collect()
     after = {o: [(r["word"], r["word_count"]) for r in sorted((r for r in tops if r["offset"] == o), key=lambda r: r["rank"])] for o in range(5)}
-    assert after[0] == [("hello", 1), ("from", 1), ("kafka", 1)]
-    assert after[2] == [("hello", 3), ("kafka", 2), ("from", 1), ("test", 1), ("message", 1)]
+    assert after[0] == [("hello", 1), ("from", 1), ("oslo", 1)]
+    assert after[2] == [("hello", 3), ("oslo", 2), ("from", 1), ("sunny", 1), ("weather", 1)]
     assert after[4] == after[2]
 
 
@@ -230,3 +231,38 @@ def test_watermark_drops_rows_of_closed_windows(spark):
             r = rows[start]
             assert (r["message_count"], round(r["avg_length"], 9), r["min_length"], r["max_length"]) == (count, round(avg, 9), lo, hi)
         seen |= new
+
+
+@pytest.mark.parametrize(
+    ("payload", "status", "text"),
+    [
+        (r'{"message":"\\ud83d\ude00"}', "invalid_json", None),  # escaped backslash, lone low half
+        (r'{"message":"\ud83d\ude00"}', "ok", "😀"),
+        (r'{"message":"\\ud83d"}', "ok", "\\ud83d"),
+        ('{"message": 1, "message": {"b": 1, "a": 2}}', "non_string", '{"b":1,"a":2}'),
+    ],
+)
+def test_surrogate_escapes_and_repeated_keys(spark, payload, status, text):
+    records = spark.createDataFrame([("t", 0, 0, T0, None, payload.encode())], RECORDS)
+    assert [r["status"] for r in rec.classified(records).collect()] == [status]
+    assert [r["message"] for r in rec.typed_messages(records).collect()] == ([text] if status != "invalid_json" else [])
+
+
+def test_running_job_keeps_every_record_over_idle_restarts(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+
+    def add(first: int) -> None:
+        rows = [("t", 0, o, T0, None, b'{"message": "word %d"}' % (o % 3)) for o in range(first, first + 4)]
+        spark.createDataFrame(rows, RECORDS).coalesce(1).write.parquet(f"{work}/records.parquet/from={first}")
+
+    def run() -> dict:
+        return running_jobs.running_job(spark, stream_table(spark, work, "records"), f"{work}/job", block_rows=2)
+
+    add(0)
+    run()
+    run()
+    add(4)
+    out = run()
+    records = spark.read.schema(RECORDS).parquet(f"{work}/records.parquet")
+    assert sorted(plain_rows(out["stats"])) == sorted(plain_rows(running.running_message_stats(records)))
+    assert sorted(plain_rows(out["top"])) == sorted(plain_rows(running.running_top_words(records)))
