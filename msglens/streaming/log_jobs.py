@@ -100,6 +100,9 @@ STAMPED_SCHEMA = T.StructType(
         T.StructField("processing_time", T.TimestampType()),
     ]
 )
+ECHO_SCHEMA = T.StructType(
+    [*STAMPED_SCHEMA.fields[:-1], T.StructField("process_time", T.TimestampType())]
+)
 WORD_COUNT_SCHEMA = T.StructType(
     [T.StructField("topic", T.StringType()), T.StructField("word", T.StringType()), T.StructField("word_count", T.LongType())]
 )
@@ -275,7 +278,8 @@ def all_time_job(
     o = Outputs(work_dir)
     queries = []
     if "echo" in outputs:
-        queries.append(start_append(stamped_echo_stream(records), o.out("echo"), o.checkpoint("echo"), available_now))
+        echo = stamped_echo_stream(records).withColumnRenamed("processing_time", "process_time")
+        queries.append(start_append(echo, o.out("echo"), o.checkpoint("echo"), available_now))
     if "words" in outputs:
         queries.append(start_batches(all_time_words_stream(records), o.out("words"), o.checkpoint("words"), "update", available_now))
     if "stats" in outputs:
@@ -283,7 +287,7 @@ def all_time_job(
     if available_now:
         drain(*queries)
     return {
-        "echo": read_output(spark, o.out("echo"), STAMPED_SCHEMA),
+        "echo": read_output(spark, o.out("echo"), ECHO_SCHEMA),
         "words": latest_per_key(spark, o.out("words"), WORD_COUNT_SCHEMA, ["topic", "word"]),
         "stats": latest_per_key(spark, o.out("stats"), STATS_SCHEMA, ["topic"]),
     }
