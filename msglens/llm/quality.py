@@ -108,19 +108,21 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> list[float]:
 
 
 def sample_texts(
-    labelled: DataFrame, key: str, most_texts: int = 2000, text: str = "text", label: str = "label"
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_texts: int = 2000, text: str = "text"
 ) -> tuple[list[str], list[str], float]:
-    """Good and bad texts from a table with a 0/1 ``label``, and the share of good ones in it.
+    """Good and bad texts of ``docs`` by the 0/1 ``label`` in ``labels``, and the share of good ones.
 
     The driver sees ``most_texts`` texts of each label at most, chosen by a hash of ``key``; the
-    share is counted over all rows.
+    share is counted over all labelled rows. Only the chosen texts leave their scan.
     """
-    usable = labelled.where(F.col(label).isin(0, 1) & (F.length(text) > 0))
-    counts = {r[0]: r[1] for r in usable.groupBy(F.col(label).cast("int")).count().collect()}
-    good, bad = (
-        [r[0] for r in usable.where(F.col(label) == k).orderBy(F.xxhash64(key), key).limit(most_texts).select(text).collect()]
-        for k in (1, 0)
-    )
+    filled = docs.where(F.length(text) > 0)
+    usable = filled.select(key).join(labels.where(F.col("label").isin(0, 1)), key).select(key, F.col("label").cast("int").alias("label"))
+    counts = {r[0]: r[1] for r in usable.groupBy("label").count().collect()}
+    order = F.xxhash64(key)
+    chosen = [usable.where(F.col("label") == k).orderBy(order, key).limit(most_texts) for k in (1, 0)]
+    texts = filled.select(key, text).join(F.broadcast(chosen[0].union(chosen[1])), key).orderBy(order, key)
+    rows = texts.select("label", text).collect()
+    good, bad = ([r[1] for r in rows if r[0] == k] for k in (1, 0))
     return good, bad, counts.get(1, 0) / max(1, sum(counts.values()))
 
 

@@ -52,8 +52,7 @@ def held_out() -> Column:
 def labelled_texts(documents: DataFrame, data_dir: str) -> tuple[list[str], list[str], float]:
     """A bounded sample of good and bad texts, and the share of good ones."""
     labels = _table(documents.sparkSession, data_dir, "labels").where(~held_out())
-    rows = documents.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    return quality.sample_texts(rows, key="doc_id")
+    return quality.sample_texts(documents, labels.select("doc_id", F.col("quality").alias("label")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,22 +125,23 @@ def distances(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     pairs = stored(pairs.select("a", "b").distinct(), "pairs")
 
-    def place(key: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(key), 64 - BUCKET_BITS).cast("int")
-
-    wanted = np.zeros(1 << BUCKET_BITS, dtype=bool)
-    wanted[[r[0] for r in pairs.select(place("a")).union(pairs.select(place("b"))).distinct().collect()]] = True
-    needed = docs.sparkSession.sparkContext.broadcast(wanted)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.filter(pa.array(needed.value[batch.column("place").to_numpy()]))
-            for part in text_slices(rows, "text"):
-                sets = [s.view(np.int64) for s in shingle_sets(part.column("text"))]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
-
-    sets = docs.select("id", "text", place("id").alias("place")).mapInArrow(read, "id long, shingles array<long>")
-    left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
+    def sets(side: str) -> DataFrame:
+        """The sets of the texts on one side of the pairs."""
+        place = F.shiftrightunsigned(F.xxhash64("id"), 64 - BUCKET_BITS).cast("int")
+        wanted = np.zeros(1 << BUCKET_BITS, dtype=bool)
+        wanted[[r[0] for r in pairs.select(F.col(side).alias("id")).select(place).distinct().collect()]] = True
+        needed = docs.sparkSession.sparkContext.broadcast(wanted)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = batch.filter(pa.array(needed.value[batch.column("place").to_numpy()]))
+                for part in text_slices(rows, "text"):
+                    found = [s.view(np.int64) for s in shingle_sets(part.column("text"))]
+                    yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.list_(pa.int64()))], names=["id", "shingles"])
+
+        return docs.select("id", "text", place.alias("place")).mapInArrow(read, "id long, shingles array<long>")
+
+    left, right = sets("a").toDF("a", "x"), sets("b").toDF("b", "y")
     shared = F.size(F.array_intersect("x", "y"))
     return stored(
         pairs.join(left, "a").join(right, "b").select("a", "b", (F.size("x") + F.size("y") - 2 * shared).alias("apart")).distinct(),

@@ -131,8 +131,9 @@ def test_quality_scores_on_held_out_texts(spark, docs, empty):
     rows = quality.score(docs, model).collect()
     assert len(rows) == docs.count() and all(0 <= r.score <= 1 for r in rows)
     assert quality.Scorer(quality.fit([], ["x"])).score("any") == 0.5
-    none = spark.createDataFrame([], "doc_id long, text string, label int")
-    assert quality.sample_texts(none, "doc_id") == ([], [], 0.0)
+    labels = spark.createDataFrame([(997, 1), (996, 0), (1000, 1), (999, 0), (995, None), (5, 1)], "doc_id long, label int")
+    assert quality.sample_texts(docs, labels) == (["one"], ["ONE"], 0.5)
+    assert quality.sample_texts(empty, labels) == ([], [], 0.0)
 
 
 def _groups(by_id: dict[int, str]) -> dict[int, tuple[int, int]]:
