@@ -31,10 +31,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows that repeat an id are one document; rows without an id stay.
     """
-    groups = similar.similar_groups(docs)
-    first = groups.where("component_id = doc_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
+    groups = stored(similar.similar_groups(docs).where("doc_id IS NOT NULL").select("doc_id", "component_id"), "similar-groups")
+    first = groups.where("component_id = doc_id").select("doc_id")
+    repeated = first.groupBy("doc_id").count().where("count > 1")
+    others = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("id")).union(repeated.select("doc_id"))
+    # Only rows that may have to go take part in the join; all other texts stay where they are.
+    marked = docs.withColumn("_in_group", similar.may_be_in("doc_id", others) & F.col("doc_id").isNotNull())
+    once = marked.where("_in_group").join(first.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return marked.where("NOT _in_group").unionByName(once).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
