@@ -89,6 +89,27 @@ def count_shingles(docs: DataFrame) -> np.ndarray:
     return np.concatenate([parts[p] for p in range(PARTS)]) if parts else np.zeros(1 << BUCKET_BITS, np.int64)
 
 
+def may_be_in(key: str, ids: DataFrame) -> Column:
+    """Whether ``key`` falls into the same bucket as one of ``ids`` (``id``).
+
+    True for every one of them and few others, from a table of fixed size: rows that fail need
+    no join with ``ids``.
+    """
+
+    def place(column: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(column), 64 - BUCKET_BITS).cast("int")
+
+    wanted = np.zeros(1 << BUCKET_BITS, dtype=bool)
+    wanted[[r[0] for r in ids.select(place("id")).distinct().collect()]] = True
+    known = ids.sparkSession.sparkContext.broadcast(wanted)
+
+    @F.arrow_udf("boolean")
+    def found(places: pa.Array) -> pa.Array:
+        return pa.array(known.value[places.to_numpy()])
+
+    return found(place(key))
+
+
 def _describe(common: Callable[[], np.ndarray]) -> Callable:
     """Each set's size, a 128-bit signature, its rarest tenth in order and its minimum hashes."""
 
