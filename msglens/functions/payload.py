@@ -30,10 +30,11 @@ _LOW = r"\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 # text whose escaped backslashes are blanked out, so that every \u left starts an escape.
 LONE_SURROGATE_ESCAPE = "(?:" + _HIGH + "(?!" + _LOW + ")|(?<!" + _HIGH + ")" + _LOW + ")"
 
-# The last top-level-looking "message": <number> in a document, to recover a number's text as
-# written (the variant form normalises -0 to 0 and 1.50 to 1.5).
+# The last "message": <number> among the members of an object without nested values.
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-MESSAGE_NUMBER_TEXT = r'(?s)^.*"message"\s*:\s*(' + _NUMBER + r")\s*[,}]"
+MESSAGE_NUMBER_TEXT = r'(?s)^.*"message"\s*:\s*(' + _NUMBER + r")\s*(?:,|$)"
+# JSON readers accept no deeper nesting than this.
+MAX_NESTING = 1000
 
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -118,6 +119,23 @@ def as_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def top_level_members(text: Column) -> Column:
+    """The members of a JSON object with nested values and all strings but ``"message":`` removed.
+
+    Lists and objects are removed from the inside out, one level per step, so that a nested
+    ``message`` key cannot be taken for the object's own.
+    """
+    def without_innermost(t):
+        return F.regexp_replace(t, r"[\[{][^\[\]{}]*+[\]}]", "")
+
+    plain = F.regexp_replace(text, r"(?s)\\.", "_")
+    plain = F.regexp_replace(plain, r'("message"(?=\s*:))|"[^"]*+"', "$1")
+    members = without_innermost(F.regexp_replace(plain, r"^\s*\{|\}\s*$", ""))
+    left = F.least(F.length(F.regexp_replace(members, r"[^\[{]++", "")), F.lit(MAX_NESTING))
+    steps = F.when(left > 0, F.sequence(F.lit(1), left)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(steps, members, lambda t, _: without_innermost(t))
+
+
 def scalar_text(text: Column, msg: Column, msg_type: Column) -> Column:
     """JSON text of a non-string ``message`` value.
 
@@ -125,7 +143,7 @@ def scalar_text(text: Column, msg: Column, msg_type: Column) -> Column:
     ``false``, a list or object is compact JSON in document order, a JSON null is NULL.
     """
     is_number = msg_type.isin(*_NUMERIC_TYPES) | msg_type.startswith("DECIMAL")
-    written = F.regexp_extract(text, MESSAGE_NUMBER_TEXT, 1)
+    written = F.regexp_extract(top_level_members(text), MESSAGE_NUMBER_TEXT, 1)
     written_matches = (written != F.lit("")) & (
         written.cast("double") == F.try_variant_get(msg, "$", "double")
     )

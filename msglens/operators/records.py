@@ -67,7 +67,12 @@ def typed_messages(records: DataFrame) -> DataFrame:
     Keeps records whose payload is a JSON object. ``message`` is the string value, the JSON
     text of a number, boolean, list or object, or NULL for a missing key or a JSON null.
     """
-    c = classified(records).where(F.col("status").isin(*OBJECT_STATUSES))
+    return typed_of(classified(records))
+
+
+def typed_of(classified_rows: DataFrame, keep=()) -> DataFrame:
+    """The typed message rows among classified ones, with the columns ``keep`` passed on."""
+    c = classified_rows.where(F.col("status").isin(*OBJECT_STATUSES))
     message = (
         F.when(F.col("status") == "ok", F.col("message"))
         .when(F.col("status") == "non_string", scalar_text(F.col("_text"), F.col("_msg"), F.col("_msg_type")))
@@ -76,9 +81,20 @@ def typed_messages(records: DataFrame) -> DataFrame:
         *RECORD_KEY,
         F.col("timestamp").alias("event_time"),
         message.alias("message"),
+        *keep,
     )
 
 
+def typed_lengths(records: DataFrame) -> DataFrame:
+    """``event_time`` and ``message_length`` of every typed message.
+
+    Copies of a record give equal rows, so they collapse after the parse and the shuffle carries
+    a length instead of a payload.
+    """
+    typed = typed_of(with_payload_status(records.select(*RECORD_COLUMNS)))
+    return distinct_records(typed, ["event_time", F.length("message").alias("message_length")])
+
+
 def extract_messages(records: DataFrame) -> DataFrame:
     """Records with a ``message`` key, as the analytics consumers keep them.
 
@@ -159,15 +175,17 @@ def entries_of(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
 
 def payload_key_counts(records: DataFrame) -> DataFrame:
     """How many distinct JSON-object records of each topic carry each top-level key."""
-    objects = classified(records).where(F.col("status").isin(*OBJECT_STATUSES)).select(
-        "topic", "partition", "offset", "_text"
-    )
-    per_topic = objects.groupBy("topic").agg(F.count("*").alias("_objects"))
-    keys = objects.select(
-        "topic", F.explode(F.array_distinct(F.json_object_keys(F.col("_text")))).alias("entry_key")
+    objects = classified(records).where(F.col("status").isin(*OBJECT_STATUSES))
+    keys = F.array_distinct(F.json_object_keys(F.col("_text")))
+    # A NULL before each object's keys stands for the object. The flag is an aggregate, so that no
+    # filter on it moves below the shuffle and both sides of the join read the same one.
+    counts = (
+        objects.select("topic", F.explode(F.concat(F.array(F.lit(None).cast("string")), keys)).alias("entry_key"))
+        .groupBy("topic", "entry_key")
+        .agg(F.count("*").alias("records"), F.max(F.col("entry_key").isNotNull()).alias("_is_key"))
     )
-    counts = keys.groupBy("topic", "entry_key").agg(F.count("*").alias("records"))
-    return counts.join(per_topic, "topic").select(
+    per_topic = counts.groupBy("topic").agg(F.max(F.when(~F.col("_is_key"), F.col("records"))).alias("_objects"))
+    return counts.where("_is_key").join(per_topic, "topic").select(
         "topic",
         "entry_key",
         "records",

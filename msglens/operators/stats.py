@@ -7,13 +7,13 @@ costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msglens.functions.text import message_length, one_decimal, truncating_mean
-from msglens.operators.records import classified, typed_messages
-from msglens.operators.words import WINDOW_SIZE, top_words, with_window
+from msglens.functions.text import clean_tokens, message_length, one_decimal, truncating_mean
+from msglens.operators.records import classified, typed_lengths
+from msglens.operators.words import WINDOW_SIZE, arrival_position, with_window
 
 TOP_WORDS_TYPE = T.ArrayType(
     T.StructType(
@@ -22,8 +22,7 @@ TOP_WORDS_TYPE = T.ArrayType(
 )
 
 
-def _length_aggregates(int_avg: bool, min_max_type: str):
-    n = message_length(F.col("message"))
+def _length_aggregates(n: Column, int_avg: bool, min_max_type: str):
     avg = (
         truncating_mean(F.sum(n), F.count(n)) if int_avg else F.avg(n).cast("double")
     ).alias("avg_length")
@@ -40,9 +39,8 @@ def message_stats(records: DataFrame, int_avg: bool = False) -> DataFrame:
     ``total_messages`` counts every typed record, NULL messages included; the length figures
     are over non-null messages. ``int_avg`` gives the truncating integer mean.
     """
-    typed = typed_messages(records)
-    return typed.groupBy("topic").agg(
-        *_length_aggregates(int_avg, "int"), F.count("*").alias("total_messages")
+    return typed_lengths(records).groupBy("topic").agg(
+        *_length_aggregates(F.col("message_length"), int_avg, "int"), F.count("*").alias("total_messages")
     ).select("topic", "avg_length", "min_length", "max_length", "total_messages")
 
 
@@ -50,53 +48,57 @@ def windowed_message_stats(
     records: DataFrame, int_avg: bool = False, size: str = WINDOW_SIZE
 ) -> DataFrame:
     """Count and length statistics per topic and tumbling event-time window."""
-    typed = with_window(typed_messages(records).where(F.col("event_time").isNotNull()), "event_time", size)
-    return windowed_stats_of(typed, ["topic"], int_avg)
+    typed = with_window(typed_lengths(records).where(F.col("event_time").isNotNull()), "event_time", size)
+    return _windowed_stats(typed, ["topic"], F.col("message_length"), int_avg)
 
 
 def windowed_stats_of(windowed: DataFrame, group: list[str], int_avg: bool = False) -> DataFrame:
     """Aggregate rows already carrying ``window_start``/``window_end`` and ``message``."""
-    aggs = _length_aggregates(int_avg, "long")
+    return _windowed_stats(windowed, group, message_length(F.col("message")), int_avg)
+
+
+def _windowed_stats(windowed: DataFrame, group: list[str], length: Column, int_avg: bool) -> DataFrame:
+    aggs = _length_aggregates(length, int_avg, "long")
     return windowed.groupBy(*group, "window_start", "window_end").agg(
         F.count("*").alias("message_count"), *aggs
     ).select(*group, "window_start", "window_end", "message_count", "avg_length", "min_length", "max_length")
 
 
-def summary_of(counted: DataFrame, top: DataFrame, group: list[str]) -> DataFrame:
+def summaries(counted: DataFrame, group: list[str], k: int = 10) -> DataFrame:
     """The timed consumer's summary over ``counted`` rows (status ok or non_string).
 
-    ``top`` holds ``(*group, rank, word, word_count)``; it is gathered into one array of at
-    most k entries per group, in rank order.
+    ``counted`` holds ``(*group, partition, offset, message)``, ``message`` NULL where it is not a
+    string. Every row gives its tokens and a NULL before them that stands for the message, so one
+    pass and one aggregate yield both the word counts and the length statistics.
     """
-    n = message_length(F.col("message"))
-    stats = counted.groupBy(*group).agg(
-        F.count("*").alias("total_messages"),
-        F.avg(n).alias("_avg"),
-        F.min(n).cast("int").alias("min_length"),
-        F.max(n).cast("int").alias("max_length"),
+    tokens = F.coalesce(clean_tokens(F.col("message")), F.array().cast("array<string>"))
+    rows = counted.select(
+        *group, "partition", "offset", message_length(F.col("message")).alias("_length"),
+        F.posexplode(F.concat(F.array(F.lit(None).cast("string")), tokens)).alias("pos", "word"),
     )
-    ranked = top.groupBy(*group).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "word", "word_count"))).alias("_top")
+    length = F.when(F.col("word").isNull(), F.col("_length"))
+    totals = rows.groupBy(*group, "word").agg(
+        F.count("*").alias("word_count"),
+        F.min(arrival_position(F.col("offset"), F.col("partition"), F.col("pos"))).alias("first_seen"),
+        F.avg(length).alias("_avg"),
+        F.min(length).alias("_min"),
+        F.max(length).alias("_max"),
     )
-    empty = F.array().cast(TOP_WORDS_TYPE)
-    return (
-        stats.where(F.col("total_messages") > 0)
-        .join(ranked, group, "left")
-        .select(
-            *group,
-            "total_messages",
-            F.coalesce(
-                F.transform(F.col("_top"), lambda e: F.struct(e["word"].alias("word"), e["word_count"].alias("word_count"))),
-                empty,
-            ).cast(TOP_WORDS_TYPE).alias("top_words"),
-            one_decimal(F.col("_avg")).alias("avg_length"),
-            "min_length",
-            "max_length",
-        )
+    is_word = F.col("word").isNotNull()
+    order = Window.partitionBy(*group).orderBy(is_word, F.col("word_count").desc(), F.col("first_seen"))
+    best = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
+    ranked = F.sort_array(F.collect_list(F.when(is_word, F.struct("rank", "word", "word_count"))))
+    return best.groupBy(*group).agg(
+        F.max(F.when(~is_word, F.col("word_count"))).alias("total_messages"),
+        F.transform(
+            ranked, lambda e: F.struct(e["word"].alias("word"), e["word_count"].alias("word_count"))
+        ).cast(TOP_WORDS_TYPE).alias("top_words"),
+        one_decimal(F.max("_avg")).alias("avg_length"),
+        F.max("_min").cast("int").alias("min_length"),
+        F.max("_max").cast("int").alias("max_length"),
     )
 
 
 def run_summary(records: DataFrame, k: int = 10) -> DataFrame:
     """Per topic over the whole log: total, top k words and one-decimal length statistics."""
-    counted = classified(records).where(F.col("counted")).select("topic", "message")
-    return summary_of(counted, top_words(records, k), ["topic"])
+    return summaries(classified(records).where(F.col("counted")), ["topic"], k)

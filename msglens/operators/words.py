@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from msglens.functions.payload import with_payload_status
 from msglens.functions.text import clean_tokens, message_length, space_tokens, words_in_message
-from msglens.operators.records import RECORD_KEY, classified, typed_messages
+from msglens.operators.records import RECORD_COLUMNS, RECORD_KEY, classified, distinct_records, typed_messages
 
 WINDOW_SIZE = "1 minute"
 
@@ -48,12 +49,15 @@ def message_tokens(records: DataFrame) -> DataFrame:
 
 
 def message_metrics(records: DataFrame) -> DataFrame:
-    """Per string message: code-point length and white-space word count."""
-    return ok_messages(records).select(
-        *RECORD_KEY,
+    """Per string message: code-point length and white-space word count.
+
+    Copies collapse after the parse, so only the two numbers are shuffled.
+    """
+    ok = with_payload_status(records.select(*RECORD_COLUMNS)).where(F.col("status") == "ok")
+    return distinct_records(ok, [
         message_length(F.col("message")).cast("int").alias("message_length"),
         words_in_message(F.col("message")).alias("words_in_message"),
-    )
+    ])
 
 
 def explode_space_words(typed: DataFrame, keep: list[str]) -> DataFrame:
@@ -160,9 +164,7 @@ def heavy_hitters(records: DataFrame, support: float = 0.001) -> DataFrame:
     network to one row per task and distinct word, and exact counts satisfy any error bound.
     """
     counts = clean_word_count(records)
-    # One row per topic: bounded by the topic catalog, broadcast so that the vocabulary is
-    # not shuffled by topic (a hot topic's words would land on one task).
-    totals = F.broadcast(counts.groupBy("topic").agg(F.sum("word_count").alias("_n")))
+    totals = counts.groupBy("topic").agg(F.sum("word_count").alias("_n"))
     return (
         counts.join(totals, "topic")
         .where(F.col("word_count") >= F.lit(support) * F.col("_n"))

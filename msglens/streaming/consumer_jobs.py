@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from msglens.operators import consumers
 from msglens.operators import records as rec
-from msglens.operators.stats import TOP_WORDS_TYPE, summary_of
+from msglens.operators.stats import TOP_WORDS_TYPE, summaries
 from msglens.operators.words import counted_with_first_seen, rank_words
 from msglens.functions.text import clean_tokens
 from msglens.streaming.log_jobs import Outputs
@@ -153,12 +153,7 @@ def inspect_job(
 
 def summarise(counted: DataFrame, k: int = 10) -> DataFrame:
     """The timed consumer's summary per topic over distinct counted records."""
-    counted = counted.dropDuplicates(rec.RECORD_KEY)
-    words = counted.where(F.col("status") == "ok").select(
-        "topic", "partition", "offset", F.posexplode(clean_tokens(F.col("message"))).alias("pos", "word")
-    )
-    top = rank_words(counted_with_first_seen(words, ["topic"]), ["topic"], k)
-    return summary_of(counted.select("topic", "message"), top.select("topic", "rank", "word", "word_count"), ["topic"])
+    return summaries(counted.dropDuplicates(rec.RECORD_KEY), ["topic"], k)
 
 
 def timed_summary_job(spark: SparkSession, records: DataFrame, work_dir: str, seconds: float = 60.0) -> DataFrame:

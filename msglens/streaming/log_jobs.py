@@ -21,14 +21,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from msglens.functions.text import message_length
+from msglens.functions.payload import with_payload_status
+from msglens.functions.text import clean_tokens, message_length
 from msglens.operators import records as rec
-from msglens.functions.text import clean_tokens
-from msglens.operators.words import WINDOW_SIZE, arrival_position, explode_space_words
+from msglens.operators.words import WINDOW_SIZE, arrival_position, explode_space_words, with_window
 from msglens.streaming.runner import (
     drain,
     latest_per_key,
@@ -133,36 +133,40 @@ class Outputs:
 # --- stream transformations ---------------------------------------------------------------
 
 
-def windowed_words_stream(records: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE) -> DataFrame:
-    """Per topic, window and space token: counts emitted once the watermark passes the window.
+def windowed_records(records: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE) -> DataFrame:
+    """Each timed record once, with its ``window``; copies are told by address and window.
 
-    The grouping key is the ``window`` struct over the watermarked event time, which is how
-    Spark knows when a window's state can be emitted and dropped.
+    The watermark is set on the records as read, so bad ones advance it too, and the window in the
+    key lets Spark drop an address from the state when its window closes.
     """
-    typed = rec.typed_messages(records).where(F.col("event_time").isNotNull())
-    timed = typed.withWatermark("event_time", delay)
-    words = explode_space_words(timed, ["topic", "event_time"])
-    counts = words.groupBy("topic", F.window("event_time", size).alias("w"), "word").agg(
+    timed = records.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
+    rows = timed.select(*rec.RECORD_COLUMNS, F.window("timestamp", size).alias("window"))
+    return rows.dropDuplicates([*rec.RECORD_KEY, "window"])
+
+
+def windowed_words_stream(records: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE) -> DataFrame:
+    """Per topic, window and space token: counts emitted once the watermark passes the window."""
+    typed = rec.typed_of(with_payload_status(windowed_records(records, delay, size)), ["window"])
+    counts = explode_space_words(typed, ["topic", "window"]).groupBy("topic", "window", "word").agg(
         F.count("*").alias("word_count")
     )
     return counts.select(
-        "topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "word_count"
+        "topic", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "word_count"
     )
 
 
 def windowed_stats_stream(records: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE) -> DataFrame:
     """Per topic and window: message count and length statistics, emitted once per window."""
-    typed = rec.typed_messages(records).where(F.col("event_time").isNotNull())
-    timed = typed.withWatermark("event_time", delay)
+    typed = rec.typed_of(with_payload_status(windowed_records(records, delay, size)), ["window"])
     n = message_length(F.col("message"))
-    stats = timed.groupBy("topic", F.window("event_time", size).alias("w")).agg(
+    stats = typed.groupBy("topic", "window").agg(
         F.count("*").alias("message_count"),
         F.avg(n).alias("avg_length"),
         F.min(n).cast("long").alias("min_length"),
         F.max(n).cast("long").alias("max_length"),
     )
     return stats.select(
-        "topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "topic", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "message_count", "avg_length", "min_length", "max_length",
     )
 
@@ -198,6 +202,7 @@ def stamped_echo_stream(records: DataFrame) -> DataFrame:
 
 def echo_job(spark: SparkSession, records: DataFrame, work_dir: str, available_now: bool = True) -> DataFrame:
     """Passthrough job: echo typed messages; quarantine non-object records without stopping."""
+    use_rocksdb(spark)
     o = Outputs(work_dir)
     c = rec.classified(records)
     echo = c.where(F.col("status").isin(*rec.OBJECT_STATUSES)).select(
@@ -310,9 +315,8 @@ APPROX_SCHEMA = T.StructType(
         T.StructField("est_count", T.LongType()),
     ]
 )
-DROPS_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("input_rows", T.LongType()),
-     T.StructField("dropped_rows", T.LongType()), T.StructField("watermark", T.StringType())]
+ARRIVALS_SCHEMA = T.StructType(
+    [*QUARANTINE_SCHEMA.fields[:4], T.StructField("typed", T.BooleanType()), T.StructField("batch", T.LongType())]
 )
 
 
@@ -336,8 +340,6 @@ def top_words_complete_job(
     out = o.out("ranking")
 
     def rank(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
-
         order = Window.partitionBy("topic").orderBy(F.col("word_count").desc(), F.col("first_seen").asc())
         ranked = batch.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
         ranked.select(*TOP_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
@@ -362,21 +364,20 @@ def approx_top_words_job(
     """
     use_rocksdb(spark)
     o = Outputs(work_dir)
-    ok = rec.classified(records).where((F.col("status") == "ok") & F.col("timestamp").isNotNull())
-    timed = ok.withWatermark("timestamp", delay)
-    words = timed.select("topic", "timestamp", F.explode(clean_tokens(F.col("message"))).alias("word"))
-    counts = words.groupBy("topic", F.window("timestamp", size).alias("w"), "word").agg(F.count("*").alias("n"))
+    ok = with_payload_status(windowed_records(records, delay, size)).where(F.col("status") == "ok")
+    words = ok.select("topic", "window", F.explode(clean_tokens(F.col("message"))).alias("word"))
+    counts = words.groupBy("topic", "window", "word").agg(F.count("*").alias("n"))
     out = o.out("heavy")
 
     def keep_heavy(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
-
-        per_window = Window.partitionBy("topic", "w")
-        heavy = batch.withColumn("_total", F.sum("n").over(per_window)).where(F.col("n") >= F.lit(support) * F.col("_total"))
+        batch = batch.persist()
+        totals = batch.groupBy("topic", "window").agg(F.sum("n").alias("_total"))
+        heavy = batch.join(totals, ["topic", "window"]).where(F.col("n") >= F.lit(support) * F.col("_total"))
         heavy.select(
-            "topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word",
+            "topic", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word",
             F.col("n").alias("est_count"),
         ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.unpersist()
 
     q = counts.writeStream.outputMode("append").foreachBatch(keep_heavy).option("checkpointLocation", o.checkpoint("heavy"))
     q = (q.trigger(availableNow=True) if available_now else q).start()
@@ -385,21 +386,40 @@ def approx_top_words_job(
     return read_output(spark, out, APPROX_SCHEMA)
 
 
-def late_data_job(spark: SparkSession, records: DataFrame, work_dir: str) -> dict[str, DataFrame]:
-    """Windowed statistics over an arrival schedule, with the rows each batch dropped as late.
+def late_data_job(
+    spark: SparkSession, records: DataFrame, work_dir: str, delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE
+) -> dict[str, DataFrame]:
+    """Windowed statistics over an arrival schedule, and the messages dropped from them as late.
 
-    ``records`` should be a stream that delivers the schedule one file per trigger. Returns the
-    emitted windows and, per micro-batch, its input rows, the rows the watermark dropped and
-    the watermark in force.
+    ``records`` is a stream that delivers the schedule one file per trigger, in one run. A second
+    stream notes which micro-batch brought each record. A micro-batch's late rows are those whose
+    window ended by the watermark that the batch before it worked under, which rests on the
+    newest timestamp up to two batches back.
     """
     use_rocksdb(spark)
     o = Outputs(work_dir)
-    q = start_append(windowed_stats_stream(records), o.out("stats"), o.checkpoint("stats"), True)
-    drain(q)
-    report = []
-    for p in q.recentProgress:
-        dropped = sum(int(s.get("numRowsDroppedByWatermark", 0)) for s in p.get("stateOperators", []))
-        report.append((int(p["batchId"]), int(p["numInputRows"]), dropped, p.get("eventTime", {}).get("watermark")))
-    drops = spark.createDataFrame(report, DROPS_SCHEMA)
-    drops.write.mode("overwrite").parquet(o.out("drops"))
-    return {"stats": read_output(spark, o.out("stats"), WINDOWED_STATS_SCHEMA), "drops": spark.read.parquet(o.out("drops"))}
+    timed = with_payload_status(records.select(*rec.RECORD_COLUMNS).where(F.col("timestamp").isNotNull()))
+    typed = F.col("status").isin(*rec.OBJECT_STATUSES)
+    arrivals = timed.select(*rec.RECORD_KEY, "timestamp", typed.alias("typed"))
+    drain(
+        start_append(windowed_stats_stream(records, delay, size), o.out("stats"), o.checkpoint("stats"), True),
+        start_batches(arrivals, o.out("arrivals"), o.checkpoint("arrivals"), "append", True),
+    )
+    seen = read_output(spark, o.out("arrivals"), ARRIVALS_SCHEMA)
+    # One row per micro-batch.
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -2)
+    watermarks = seen.groupBy("batch").agg(F.max("timestamp").alias("_newest")).select(
+        "batch", (F.max("_newest").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark")
+    )
+    # A copy that comes late of a record that came in time is no loss.
+    first = seen.where("typed").groupBy(*rec.RECORD_KEY, "timestamp").agg(F.min("batch").alias("batch"))
+    late = with_window(first, "timestamp", size).join(watermarks, "batch").where(F.col("window_end") <= F.col("watermark"))
+    return {"stats": read_output(spark, o.out("stats"), WINDOWED_STATS_SCHEMA), "late": late}
+
+
+def late_messages(late: DataFrame, stats: DataFrame) -> DataFrame:
+    """Each late message with the watermark that dropped it and the values its window was given."""
+    return late.join(stats, ["topic", "window_start", "window_end"], "left").select(
+        *rec.RECORD_KEY, "timestamp", "window_start", "window_end", "watermark",
+        "message_count", "avg_length", "min_length", "max_length",
+    )

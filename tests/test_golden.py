@@ -76,6 +76,23 @@ def test_repeated_key_last_wins_and_numbers_keep_their_text(spark):
     assert got == {0: "b", 1: "-0", 2: '{"t":"x"}'}
 
 
+NUMBERS = [
+    ('{"message": 1.50, "x": {"message": 1.5}}', "1.50"),
+    ('{"message": 0.1, "y": {"message": 0.10}}', "0.1"),
+    ('{"y": [{"message": 1.0}, {"z": [[]]}], "message": 1E+2}', "1E+2"),
+    ('{"message": 7.0, "note": "\\"message\\": 7.00, {[", "deep": [[[{"message": 7}]]]}', "7.0"),
+    ('{"message": 3, "message": 3.0 }', "3.0"),
+]
+
+
+def test_a_number_keeps_the_text_of_its_own_key(spark):
+    df = typed_messages(_records(spark, [text.encode() for text, _ in NUMBERS]))
+    assert {r["offset"]: r["message"] for r in df.collect()} == {i: want for i, (_, want) in enumerate(NUMBERS)}
+    requests = spark.createDataFrame([(i, T0, None, None, text) for i, (text, _) in enumerate(NUMBERS)], REQUESTS)
+    got = {r["request_id"]: r["message"] for r in ingest.validate_requests(requests).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(NUMBERS)}
+
+
 BODIES = [
     ('{"message":"a"}', True, None, "a"),
     ('{"message":" "}', True, None, " "),

@@ -29,3 +29,31 @@ def test_plan_is_distributed_and_jvm_side(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def _final_plan(df):
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("job", [
+    log_queries.run_summary, log_queries.payload_key_counts, log_queries.approx_top_words, consumer_queries.timed_consumer_job,
+], ids=lambda j: j.__name__)
+def test_payloads_are_parsed_once(spark, data_root, job):
+    assert _final_plan(job(spark, f"{data_root}/sf0.001")).count("Generate inline(array(struct(_j_wrapped") == 1
+
+
+@pytest.mark.parametrize("job", [
+    log_queries.running_message_stats, log_queries.running_word_count, log_queries.running_top_words,
+], ids=lambda j: j.__name__)
+def test_running_results_read_parsed_rows(spark, data_root, job):
+    assert "parse_json" not in _final_plan(job(spark, f"{data_root}/sf0.001"))
+
+
+@pytest.mark.parametrize("job", [
+    log_queries.message_stats, log_queries.windowed_message_stats, log_queries.message_metrics,
+], ids=lambda j: j.__name__)
+def test_lengths_are_shuffled_without_payloads(spark, data_root, job):
+    exchanges = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert exchanges.index("RepartitionByExpression") < exchanges.index("Generate")
