@@ -283,3 +283,21 @@ def test_running_job_keeps_every_record_over_idle_restarts(spark):
     records = spark.read.schema(RECORDS).parquet(f"{work}/records.parquet")
     assert sorted(plain_rows(out["stats"])) == sorted(plain_rows(running.running_message_stats(records)))
     assert sorted(plain_rows(out["top"])) == sorted(plain_rows(running.running_top_words(records)))
+
+
+def test_messages_dropped_as_late_are_reported(spark):
+    def at(minute, second, first, n=1):
+        return [("t", 0, first + i, T0 + dt.timedelta(minutes=minute, seconds=second), None, b'{"message":"m"}') for i in range(n)]
+
+    # Made up: the first minute's window closes in the third part, so ten rows of the fourth miss it.
+    parts = [at(0, 10, 0), at(10, 0, 1), at(11, 0, 2), at(0, 20, 10, 10) + at(11, 5, 30), at(20, 0, 40), at(30, 0, 41)]
+    with tempfile.TemporaryDirectory() as work:
+        for i, rows in enumerate(parts):
+            spark.createDataFrame(rows, RECORDS).coalesce(1).write.parquet(f"{work}/log/records.parquet/part={i}")
+        stream = stream_table(spark, f"{work}/log", "records", files_per_trigger=1)
+        out = log_jobs.late_data_job(spark, stream, f"{work}/job")
+        late = log_jobs.late_messages(out["late"], out["stats"]).select("offset", "watermark", "message_count").collect()
+        published = {r["window_start"].minute: r["message_count"] for r in out["stats"].collect()}
+    assert sorted(r["offset"] for r in late) == list(range(10, 20))
+    assert {r["message_count"] for r in late} == {1}
+    assert published[0] == 1 and published[11] == 2
