@@ -1,7 +1,8 @@
 """Batch jobs over the log (``records``), each a function of ``(spark, data_dir)``.
 
 ``data_dir`` is the folder holding the tables as ``<name>.parquet``. Every job reads the whole
-table and returns a lazy DataFrame; nothing is collected to the driver.
+table and returns a DataFrame. The running results and ``late_records`` first read one number, the
+width of their blocks, and the running results write the parsed log once for all their steps.
 """
 
 from __future__ import annotations

@@ -23,8 +23,6 @@ from pyspark.sql import types as T
 from msglens.operators import consumers
 from msglens.operators import records as rec
 from msglens.operators.stats import TOP_WORDS_TYPE, summaries
-from msglens.operators.words import counted_with_first_seen, rank_words
-from msglens.functions.text import clean_tokens
 from msglens.streaming.log_jobs import Outputs
 from msglens.streaming.runner import drain, read_output, start_append, use_rocksdb
 
