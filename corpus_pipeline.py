@@ -29,9 +29,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones.
 
-    Rows that repeat an id are one document; rows without an id stay.
+    Similar documents share four fifths of their five-word shingles, so copies with a few changed
+    words are found too. Rows that repeat an id are one document; rows without an id stay.
     """
-    groups = stored(similar.similar_groups(docs).where("doc_id IS NOT NULL").select("doc_id", "component_id"), "similar-groups")
+    found = similar.similar_groups(docs, words=5, similarity=0.8)
+    groups = stored(found.where("doc_id IS NOT NULL").select("doc_id", "component_id"), "similar-groups")
     first = groups.where("component_id = doc_id").select("doc_id")
     repeated = first.groupBy("doc_id").count().where("count > 1")
     others = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("id")).union(repeated.select("doc_id"))

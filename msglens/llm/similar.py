@@ -1,7 +1,8 @@
-"""Groups of texts with nearly equal sets of three-word shingles, found exactly.
+"""Groups of texts with nearly equal sets of shingles (runs of words), found exactly.
 
 Texts with equal sets are one class from the start. Two sets with a Jaccard similarity of 0.9
-must share one of the rarest tenth of their shingles, so those are listed in an inverted index.
+must share one of the rarest tenth of their shingles, so those are listed in an inverted index;
+other limits follow in the same way from the similarity asked for.
 Two relations between sets keep this cheap, also where thousands of near copies share all lists:
 
 * An index list is cut into blocks by set size. How far down a set's order a shingle stands
@@ -16,7 +17,7 @@ Shingles are ordered by how common they are in the whole corpus, counted in a fi
 buckets; the order decides only the cost, never the result. Shingles are compared by 64-bit
 hashes.
 
-Null, empty and blank texts have empty sets and stay alone. Fewer than three words are one
+Null, empty and blank texts have empty sets and stay alone. Texts shorter than a shingle are one
 shingle. Rows with a null key are returned without a component; keys should be unique, and
 repeated rows give repeated results.
 """
@@ -24,6 +25,8 @@ repeated rows give repeated results.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +37,6 @@ from msglens.llm.components import components
 from msglens.llm.tables import stored, text_slices
 from msglens.llm.words import hashes, mixed, scan, windows
 
-SHINGLE_WORDS = 3
 #: Buckets for counting shingles, and for noting which sets are still needed.
 BUCKET_BITS = 20
 #: Counts travel in so many equal parts.
@@ -42,14 +44,34 @@ PARTS = 1024
 LEADER_HASHES = 4
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
+class Likeness(NamedTuple):
+    """Sets of ``words``-word shingles are similar with ``part`` / ``whole`` of their union in common."""
+
+    words: int
+    part: int
+    whole: int
+
+    def linked(self, apart: Column, sizes: Column) -> Column:
+        """Whether sets with ``sizes`` shingles in total, ``apart`` of them not shared, are similar."""
+        return (self.whole + self.part) * apart <= (self.whole - self.part) * sizes
+
+    def near_size(self, one: Column, other: Column) -> Column:
+        """Whether sets of these sizes can be similar."""
+        return self.whole * F.least(one, other) >= self.part * F.greatest(one, other)
+
+    def band(self, size: Column) -> Column:
+        """Sets of sizes that can be similar are in the same band or in neighbouring ones."""
+        return F.floor(F.log(size) / F.log(F.lit(self.whole / self.part)) + 1e-9).cast("int")
+
+
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each text's shingles of ``size`` words."""
     words = scan(texts)
     single = hashes(words, words.starts, words.ends, fold_case=True)
-    runs = windows(single, SHINGLE_WORDS)
+    runs = windows(single, size)
     for first, last in zip(words.first[:-1], words.first[1:], strict=True):
-        if last - first >= SHINGLE_WORDS:
-            yield np.unique(runs[first : last - SHINGLE_WORDS + 1])
+        if last - first >= size:
+            yield np.unique(runs[first : last - size + 1])
         else:
             yield windows(single[first:last], last - first) if last > first else single[:0]
 
@@ -58,7 +80,7 @@ def bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def count_shingles(docs: DataFrame) -> np.ndarray:
+def count_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """How often the shingles of each bucket occur in all of ``docs`` (``text``).
 
     The result has a fixed size. Each task sends one array of it, in parts that are summed apart.
@@ -69,7 +91,7 @@ def count_shingles(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 words = scan(rows.column("text"))
-                runs = windows(hashes(words, words.starts, words.ends, fold_case=True), SHINGLE_WORDS)
+                runs = windows(hashes(words, words.starts, words.ends, fold_case=True), size)
                 total += np.bincount(bucket(runs), minlength=len(total))
         parts = [p.tobytes() for p in np.split(total, PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts)], names=["part", "counts"])
@@ -110,21 +132,21 @@ def may_be_in(key: str, ids: DataFrame) -> Column:
     return found(place(key))
 
 
-def _describe(common: Callable[[], np.ndarray]) -> Callable:
-    """Each set's size, a 128-bit signature, its rarest tenth in order and its minimum hashes."""
+def _describe(common: Callable[[], np.ndarray], like: Likeness) -> Callable:
+    """Each set's size, a 128-bit signature, its rarest shingles in order and its minimum hashes."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 sizes, one, other, prefixes, leaders = [], [], [], [], []
-                for shingles in shingle_sets(rows.column("text")):
+                for shingles in shingle_sets(rows.column("text"), like.words):
                     n = len(shingles)
                     spread = mixed(shingles + np.uint64(1))
                     sizes.append(n)
                     one.append(shingles.sum(dtype=np.uint64))
                     other.append(spread.sum(dtype=np.uint64))
                     order = np.lexsort((spread, common()[bucket(shingles)]))
-                    prefixes.append(shingles[order[: n - (9 * n + 9) // 10 + 1]].view(np.int64))
+                    prefixes.append(shingles[order[: n + like.part * -n // like.whole + 1]].view(np.int64))
                     leaders.append([mixed(shingles ^ np.uint64(k)).min().astype(np.int64) for k in range(1, LEADER_HASHES + 1)] if n else [])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -138,7 +160,7 @@ def _describe(common: Callable[[], np.ndarray]) -> Callable:
     return describe
 
 
-def distances(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def distances(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """``pairs`` (``a``, ``b``) with ``apart``, the number of shingles that only one of them has.
 
     Only the texts that occur in pairs are read into sets, but for a few whose ids fall into the
@@ -157,7 +179,7 @@ def distances(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             for batch in batches:
                 rows = batch.filter(pa.array(needed.value[batch.column("place").to_numpy()]))
                 for part in text_slices(rows, "text"):
-                    found = [s.view(np.int64) for s in shingle_sets(part.column("text"))]
+                    found = [s.view(np.int64) for s in shingle_sets(part.column("text"), size)]
                     yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.list_(pa.int64()))], names=["id", "shingles"])
 
         return docs.select("id", "text", place.alias("place")).mapInArrow(read, "id long, shingles array<long>")
@@ -170,12 +192,7 @@ def distances(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _band(size: Column) -> Column:
-    """Sizes in one band differ by less than a ninth."""
-    return F.floor(F.log(size) / F.log(F.lit(10 / 9)) + 1e-9).cast("int")
-
-
-def _reachable(entries: DataFrame) -> DataFrame:
+def _reachable(entries: DataFrame, like: Likeness) -> DataFrame:
     """Pairs of entries of one list, at most one of each leader, that can still be similar.
 
     ``entries`` has ``token``, ``at`` (its place in the set's order), ``id``, ``n`` and ``leader``.
@@ -186,10 +203,11 @@ def _reachable(entries: DataFrame) -> DataFrame:
     main = live.groupBy("token").agg(F.mode("leader").alias("main"))
     live = live.join(main, "token").withColumn("main", F.col("leader") == F.col("main"))
 
-    # The smaller set of a pair has at most n/19 shingles before the first common one.
-    most = F.floor(F.least(10 * F.col("n") / 9, 19 * (F.col("n") - F.col("at")) / 9 - F.col("n")))
-    small = live.where(most >= F.col("n")).withColumn("band", F.explode(F.sequence(_band(F.col("n")), _band(most))))
-    large = live.withColumn("band", _band(F.col("n")))
+    # What stands before a set's first common shingle is not shared, which limits the other's size.
+    both = like.part + like.whole
+    most = F.floor(F.least(like.whole * F.col("n") / like.part, both * (F.col("n") - F.col("at")) / like.part - F.col("n")))
+    small = live.where(most >= F.col("n")).withColumn("band", F.explode(F.sequence(like.band(F.col("n")), like.band(most))))
+    large = live.withColumn("band", like.band(F.col("n")))
 
     def meet(one: DataFrame, other: DataFrame) -> DataFrame:
         a, b = one.alias("a"), other.alias("b")
@@ -201,25 +219,29 @@ def _reachable(entries: DataFrame) -> DataFrame:
             & (F.col("a.band") == F.col("b.band"))
             & (F.col("a.leader") != F.col("b.leader"))
             & (F.struct("a.n", "a.id") < F.struct("b.n", "b.id"))
-            & (10 * F.col("a.n") >= 9 * F.col("b.n"))
-            & (19 * left >= 9 * total),
+            & like.near_size(F.col("a.n"), F.col("b.n"))
+            & (both * left >= like.part * total),
         ).select(F.col("a.id").alias("x"), F.col("a.n").alias("nx"), F.col("b.id").alias("y"), F.col("b.n").alias("ny"))
 
     return meet(small.where("!main"), large).union(meet(small.where("main"), large.where("!main"))).distinct()
 
 
-def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_groups(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, similarity: float = 0.9
+) -> DataFrame:
     """For every row ``key``, ``n_shingles``, ``n_links`` and ``component_id``.
 
-    Links join texts whose sets have at least nine tenths of their union in common;
+    Links join texts whose sets of ``words``-word shingles have at least ``similarity`` (between 0
+    and 1, in hundredths) of their union in common;
     ``component_id`` is the smallest key reachable by links, and ``n_links`` the number of links
     found between the row's set and other sets, enough to connect the group.
     """
+    like = Likeness(words, *Fraction(similarity).limit_denominator(100).as_integer_ratio())
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    common = docs.sparkSession.sparkContext.broadcast(count_shingles(docs))
+    common = docs.sparkSession.sparkContext.broadcast(count_shingles(docs, words))
     sets = stored(
         docs.mapInArrow(
-            _describe(lambda: common.value), "id long, n int, s1 long, s2 long, prefix array<long>, hashes array<long>"
+            _describe(lambda: common.value, like), "id long, n int, s1 long, s2 long, prefix array<long>, hashes array<long>"
         ),
         "shingle-sets",
     )
@@ -230,10 +252,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     hashed = distinct.select("id", "n", F.posexplode("hashes").alias("k", "hash"))
     first = hashed.groupBy("k", "hash").agg(F.min(F.struct("id", "n")).alias("first"))
     near = hashed.join(first, ["k", "hash"]).where(
-        (F.col("id") != F.col("first.id")) & (10 * F.least("n", "first.n") >= 9 * F.greatest("n", "first.n"))
+        (F.col("id") != F.col("first.id")) & like.near_size(F.col("n"), F.col("first.n"))
     )
     sizes = distinct.select("id", "n")
-    led = _linked(distances(docs, near.select(F.col("id").alias("a"), F.col("first.id").alias("b"))), sizes)
+    led = _linked(distances(docs, near.select(F.col("id").alias("a"), F.col("first.id").alias("b")), words), sizes, like)
     leaders = stored(
         led.groupBy(F.col("a").alias("id")).agg(F.min(F.struct(F.col("b").alias("leader"), "apart")).alias("m")).select("id", "m.*"),
         "leaders",
@@ -243,13 +265,13 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         distinct.join(leaders, "id", "left")
         .select("id", "n", F.coalesce("leader", "id").alias("leader"), F.posexplode("prefix").alias("at", "token"))
     )
-    found = stored(_reachable(entries), "candidates")
-    derived = stored(_derive(docs, found, leaders), "derived")
-    exact = distances(docs, derived.where("NOT sure").select(F.col("x").alias("a"), F.col("y").alias("b")))
+    found = stored(_reachable(entries, like), "candidates")
+    derived = stored(_derive(docs, found, leaders, like), "derived")
+    exact = distances(docs, derived.where("NOT sure").select(F.col("x").alias("a"), F.col("y").alias("b")), words)
     links = stored(
         led.select("a", "b")
         .union(derived.where("sure").select("x", "y"))
-        .union(_linked(exact, sizes).select("a", "b")),
+        .union(_linked(exact, sizes, like).select("a", "b")),
         "links",
     )
     groups = components(links)
@@ -267,13 +289,13 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
 
-def _linked(measured: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The pairs of ``distances`` that are similar: apart by a 19th of both sizes at most."""
+def _linked(measured: DataFrame, sizes: DataFrame, like: Likeness) -> DataFrame:
+    """The pairs of ``distances`` that are similar."""
     one, other = sizes.toDF("a", "na"), sizes.toDF("b", "nb")
-    return measured.join(one, "a").join(other, "b").where("19 * apart <= na + nb").select("a", "b", "apart")
+    return measured.join(one, "a").join(other, "b").where(like.linked(F.col("apart"), F.col("na") + F.col("nb"))).select("a", "b", "apart")
 
 
-def _derive(docs: DataFrame, found: DataFrame, leaders: DataFrame) -> DataFrame:
+def _derive(docs: DataFrame, found: DataFrame, leaders: DataFrame, like: Likeness) -> DataFrame:
     """Candidates that may be links by their leaders' distance, and whether that makes them ``sure``."""
     one = leaders.toDF("x", "a", "dx")
     other = leaders.toDF("y", "b", "dy")
@@ -283,10 +305,10 @@ def _derive(docs: DataFrame, found: DataFrame, leaders: DataFrame) -> DataFrame:
         .withColumn("slack", F.coalesce("dx", F.lit(0)) + F.coalesce("dy", F.lit(0)))
     )
     pairs = placed.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
-    measured = distances(docs, pairs.where("a != b"))
-    near = F.coalesce("apart", F.lit(0))
+    measured = distances(docs, pairs.where("a != b"), like.words)
+    near, sizes = F.coalesce("apart", F.lit(0)), F.col("nx") + F.col("ny")
     return (
         pairs.join(measured, ["a", "b"], "left")
-        .where(19 * (near - F.col("slack")) <= F.col("nx") + F.col("ny"))
-        .select("x", "y", (19 * (near + F.col("slack")) <= F.col("nx") + F.col("ny")).alias("sure"))
+        .where(like.linked(near - F.col("slack"), sizes))
+        .select("x", "y", like.linked(near + F.col("slack"), sizes).alias("sure"))
     )

@@ -19,6 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from msglens.llm import lines, mixing, neighbours, quality, secrets, sharding, similar, token_files, warc, word_bpe
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -136,17 +137,22 @@ def test_quality_scores_on_held_out_texts(spark, docs, empty):
     assert quality.sample_texts(empty, labels) == ([], [], 0.0)
 
 
-def _groups(by_id: dict[int, str]) -> dict[int, tuple[int, int]]:
+def _shingles(by_id: dict[int, str], size: int) -> dict[int, set[tuple[str, ...]]]:
     upper = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = {}
     for doc_id, text in by_id.items():
         words = WORD.findall(text.translate(upper))
-        sets[doc_id] = {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+        sets[doc_id] = {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+    return sets
+
+
+def _groups(by_id: dict[int, str], size: int = 3, percent: int = 90) -> dict[int, tuple[int, int]]:
+    sets = _shingles(by_id, size)
     group = {d: d for d in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
         if all(group[group[d]] == group[d] for d in sets):
             break
@@ -168,6 +174,25 @@ def test_chains_of_near_copies_are_one_group(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_copies_with_a_few_changed_words_leave_the_corpus(spark):
+    """Copies of made-up texts, with one to twelve of 200 words changed."""
+    rng = random.Random(8)
+    rows = []
+    for k in range(12):
+        words = _prose(rng, 200).split()
+        rows.append((2 * k, " ".join(words)))
+        for at in rng.sample(range(200), k + 1):
+            words[at] = "changed"
+        rows.append((2 * k + 1, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = _groups(dict(rows), 5, 80)
+    found = similar.similar_groups(docs, words=5, similarity=0.8).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+    kept = {r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()}
+    assert kept == {g for _, g in expected.values()}
+    assert len(kept) < len({g for _, g in _groups(dict(rows)).values()})
+
+
 def test_secrets_and_their_owners(spark, empty):
     key, rare = "0123456789abcdef" * 2, "Zx9-Qw8_Er7Ty6Ui5Op4As3"
     rows = [(k, f"é token = '{key}' AKIA{'B' * 14}", f"owner{k}") for k in range(6)]
