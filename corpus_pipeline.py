@@ -32,7 +32,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Similar documents share four fifths of their five-word shingles, so copies with a few changed
     words are found too. Rows that repeat an id are one document; rows without an id stay.
     """
-    found = similar.similar_groups(docs, words=5, similarity=0.8)
+    found = similar.similar_groups(docs, words=5, similarity=0.8, count_links=False)
     groups = stored(found.where("doc_id IS NOT NULL").select("doc_id", "component_id"), "similar-groups")
     first = groups.where("component_id = doc_id").select("doc_id")
     repeated = first.groupBy("doc_id").count().where("count > 1")

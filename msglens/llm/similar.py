@@ -11,7 +11,7 @@ Two relations between sets keep this cheap, also where thousands of near copies
 * Sets that agree in a minimum hash are first compared with one leader each. A near copy then
   takes over its leader's answers: with the distance between leader and another set known, the
   triangle inequality settles most pairs, and only the rest is compared. Members of one leader
-  are linked through it and never paired.
+  are grouped through it; their links to each other are counted without a row for each pair.
 
 Shingles are ordered by how common they are in the whole corpus, counted in a fixed number of
 buckets; the order decides only the cost, never the result. Shingles are compared by 64-bit
@@ -30,6 +30,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,10 @@ BUCKET_BITS = 20
 #: Counts travel in so many equal parts.
 PARTS = 1024
 LEADER_HASHES = 4
+#: About so many members of one leader are compared with so many others at a time.
+BLOCK_MEMBERS = 1000
+#: Shingles that one step of such a comparison covers.
+BLOCK_SHINGLES = 4096
 
 
 class Likeness(NamedTuple):
@@ -160,9 +165,11 @@ def _describe(common: Callable[[], np.ndarray], like: Likeness) -> Callable:
     return describe
 
 
-def distances(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+def distances(docs: DataFrame, pairs: DataFrame, size: int, listed: bool = False) -> DataFrame:
     """``pairs`` (``a``, ``b``) with ``apart``, the number of shingles that only one of them has.
 
+    If ``listed``, ``apart`` holds these shingles themselves.
+
     Only the texts that occur in pairs are read into sets, but for a few whose ids fall into the
     same bucket as one that does.
     """
@@ -185,9 +192,10 @@ def distances(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
         return docs.select("id", "text", place.alias("place")).mapInArrow(read, "id long, shingles array<long>")
 
     left, right = sets("a").toDF("a", "x"), sets("b").toDF("b", "y")
-    shared = F.size(F.array_intersect("x", "y"))
+    shared = F.array_intersect("x", "y")
+    apart = F.array_except(F.array_union("x", "y"), shared) if listed else F.size("x") + F.size("y") - 2 * F.size(shared)
     return stored(
-        pairs.join(left, "a").join(right, "b").select("a", "b", (F.size("x") + F.size("y") - 2 * shared).alias("apart")).distinct(),
+        pairs.join(left, "a").join(right, "b").select("a", "b", apart.alias("apart")).distinct(),
         "distances",
     )
 
@@ -227,14 +235,14 @@ def _reachable(entries: DataFrame, like: Likeness) -> DataFrame:
 
 
 def similar_groups(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, similarity: float = 0.9
+    docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, similarity: float = 0.9, count_links: bool = True
 ) -> DataFrame:
     """For every row ``key``, ``n_shingles``, ``n_links`` and ``component_id``.
 
     Links join texts whose sets of ``words``-word shingles have at least ``similarity`` (between 0
     and 1, in hundredths) of their union in common;
-    ``component_id`` is the smallest key reachable by links, and ``n_links`` the number of links
-    found between the row's set and other sets, enough to connect the group.
+    ``component_id`` is the smallest key reachable by links, and ``n_links`` the number of
+    different sets that the row's set is linked to. It is left out unless ``count_links``.
     """
     like = Likeness(words, *Fraction(similarity).limit_denominator(100).as_integer_ratio())
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
@@ -269,26 +277,88 @@ def similar_groups(
     derived = stored(_derive(docs, found, leaders, like), "derived")
     exact = distances(docs, derived.where("NOT sure").select(F.col("x").alias("a"), F.col("y").alias("b")), words)
     links = stored(
-        led.select("a", "b")
-        .union(derived.where("sure").select("x", "y"))
-        .union(_linked(exact, sizes, like).select("a", "b")),
+        led.select("a", "b", F.lit(False).alias("across"))
+        .union(derived.where("sure").select("x", "y", F.lit(True)))
+        .union(_linked(exact, sizes, like).select("a", "b", F.lit(True))),
         "links",
     )
     groups = components(links)
-    degrees = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("class")).agg(F.count("*").alias("n_links"))
-    resolved = (
-        classes.join(groups.withColumnRenamed("id", "class"), "class", "left")
-        .join(degrees, "class", "left")
-        .select("n", "s1", "s2", F.coalesce("component", "class").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    )
+    resolved = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+    counted = []
+    if count_links:
+        # Two sets have either one leader or two, so each link is in one of the counts.
+        across = links.where("across")
+        ends = across.select(F.col("a").alias("class")).union(across.select("b")).withColumn("n_links", F.lit(1))
+        degrees = ends.union(_links_within(docs, leaders, sizes, like)).groupBy("class").agg(F.sum("n_links").alias("n_links"))
+        resolved = resolved.join(degrees, "class", "left")
+        counted = [F.coalesce("n_links", F.lit(0)).alias("n_links")]
     return sets.select("id", "n", "s1", "s2").join(resolved, ["n", "s1", "s2"], "left").select(
         F.col("id").alias(key),
         F.col("n").cast("long").alias("n_shingles"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *counted,
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
     )
 
 
+def _links_within(docs: DataFrame, leaders: DataFrame, sizes: DataFrame, like: Likeness) -> DataFrame:
+    """Counts (``n_links``) of each set's (``class``) links to sets with the same leader, to be summed.
+
+    A set's weight is chosen so that two sets are similar if their weights, less a fixed amount for
+    each shingle by which both differ from the leader, sum up to 0 at most. Where the weights alone
+    do, counting sets by weight is enough. Other pairs are compared in blocks.
+    """
+    more, less = like.whole + like.part, like.whole - like.part
+    alone = leaders.select(F.col("leader").alias("id")).distinct().join(leaders, "id", "left_anti")
+    members = stored(
+        leaders.select("id", "leader", "apart").union(alone.select("id", "id", F.lit(0))).join(sizes, "id")
+        .select("id", "leader", (more * F.col("apart") - less * F.col("n")).cast("long").alias("weight")),
+        "members",
+    )
+    tally = members.groupBy("leader", "weight").agg(F.count("*").alias("sets"))
+    light = (
+        tally.select("leader", "weight").join(tally.toDF("leader", "other", "sets"), "leader").where("weight + other <= 0")
+        .groupBy("leader", "weight").agg(F.sum("sets").alias("sets"))
+    )
+    itself = F.when(F.col("weight") <= 0, 1).otherwise(0)
+    settled = members.join(light, ["leader", "weight"]).select(F.col("id").alias("class"), (F.col("sets") - itself).alias("n_links"))
+
+    heaviest = members.groupBy("leader").agg(F.max("weight").alias("most"))
+    heavy = members.join(heaviest, "leader").where("weight + most > 0").drop("most")
+    blocks = heavy.groupBy("leader").agg(F.count("*").alias("sets")).where("sets > 1").select(
+        "leader", F.ceil(F.col("sets") / BLOCK_MEMBERS).alias("blocks")
+    )
+    heavy = stored(heavy.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")), "heavy-members")
+    differences = distances(docs, heavy.select(F.col("id").alias("a"), F.col("leader").alias("b")), like.words, listed=True)
+    met = (
+        heavy.join(differences.select(F.col("a").alias("id"), "apart"), "id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("id", "weight", "apart", "block", "leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+
+    def compare(rows: pa.Table) -> pa.Table:
+        block, weight = rows["block"].to_numpy(), rows["weight"].to_numpy()
+        apart = pa.concat_arrays(rows["apart"].chunks)
+        row = np.repeat(np.arange(len(rows)), pc.list_value_length(apart).to_numpy())
+        _, column, held = np.unique(apart.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # Shingles of a single set are in no pair.
+        row, column = row[held[column] > 1], (np.cumsum(held > 1) - 1)[column[held[column] > 1]]
+        one, other = (np.flatnonzero(block == rows[side][0].as_py()) for side in ("low", "high"))
+        shared = np.zeros((len(one), len(other)), dtype=np.float32)
+        for start in range(0, int((held > 1).sum()), BLOCK_SHINGLES):
+            here = (column >= start) & (column < start + BLOCK_SHINGLES)
+            has = np.zeros((len(rows), BLOCK_SHINGLES), dtype=np.float32)
+            has[row[here], column[here] - start] = 1
+            shared += has[one] @ has[other].T
+        total = weight[one][:, None] + weight[other]
+        linked = (total > 0) & (total <= 2 * more * shared.astype(np.int64)) & (one[:, None] != other)
+        found = np.zeros(len(rows), dtype=np.int64)
+        found[other] = linked.sum(axis=0)
+        found[one] = linked.sum(axis=1)
+        return pa.table({"class": rows["id"], "n_links": found})
+
+    return settled.union(met.groupBy("leader", "low", "high").applyInArrow(compare, "class long, n_links long"))
+
+
 def _linked(measured: DataFrame, sizes: DataFrame, like: Likeness) -> DataFrame:
     """The pairs of ``distances`` that are similar."""
     one, other = sizes.toDF("a", "na"), sizes.toDF("b", "nb")

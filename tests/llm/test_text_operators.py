@@ -174,6 +174,25 @@ def test_chains_of_near_copies_are_one_group(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_links_are_counted_once_for_every_similar_set(spark, monkeypatch):
+    """Near copies of one made-up text: some pairs are similar, others only through a third."""
+    monkeypatch.setattr(similar, "BLOCK_MEMBERS", 9)
+    monkeypatch.setattr(similar, "BLOCK_SHINGLES", 16)
+    rng = random.Random(6)
+    base, rows = _prose(rng, 300).split(), []
+    for k in range(60):
+        words = list(base)
+        for at in rng.sample(range(0, 300, 10), k % 6):
+            words[at] = f"changed{k % 2}"
+        rows.append((k, " ".join(words)))
+    sets = _shingles(dict(rows), 3)
+    different = set(map(frozenset, sets.values()))
+    expected = {d: sum(s != o and 10 * len(s & o) >= 9 * len(s | o) for o in different) for d, s in sets.items()}
+    found = similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in found} == expected
+    assert 0 < min(expected.values()) < max(expected.values()) == len(different) - 1
+
+
 def test_copies_with_a_few_changed_words_leave_the_corpus(spark):
     """Copies of made-up texts, with one to twelve of 200 words changed."""
     rng = random.Random(8)
