@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msglens.llm import lines, mixing, neighbours, quality, secrets, sharding, similar, token_files, warc, word_bpe
+from msglens.llm import hard_negatives as hard_negative_search
+from msglens.llm import (
+    infill,
+    line_dedup,
+    lines,
+    mixing,
+    neighbours,
+    quality,
+    secrets,
+    sharding,
+    similar,
+    token_files,
+    warc,
+    word_bpe,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -118,3 +132,31 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shingle count and group of documents that share nine tenths of theirs."""
     return similar.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's line counts and a digest of the lines that no earlier document holds."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(documents).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for gap completion, with digests of the new and the restored text."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return infill.rearrange(documents).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of another label that score nearly as high as each hundredth row's positives.
+
+    Every seventh row's label is moved on by one, so that labels don't follow the vectors alone.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negative_search.mine(vectors, F.col("vec_id") % 100 == 0)

@@ -11,16 +11,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
 
-from msglens.session import job_dir
+from msglens.session import written as stored
 
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written as Parquet to a fresh shared folder and read back."""
-    path = job_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["open_store", "stored", "text_slices"]
 
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = 2_000_000) -> Iterator[pa.RecordBatch]:
