@@ -24,16 +24,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from msglens.llm.tables import stored
 
 #: Children of a node, and vectors that need no further nodes.
-CHILDREN, LEAF_ROWS = 8, 64
+CHILDREN, LEAF_ROWS = 8, 128
 #: Vectors of a tree, and anchors that search it together.
 BLOCK_ROWS, BLOCK_ANCHORS = 4096, 1000
 MOST_CELLS, MOST_SAMPLED = 1024, 20_000
+#: Scores that are looked through at a time.
+SCORES = 1 << 20
+MOST_TASKS = 10_000
 #: Angles from an arc cosine are exact to about the root of the machine precision.
 SLACK = 1e-7
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
@@ -64,12 +68,12 @@ class Caps(NamedTuple):
     centres: np.ndarray
     radius: np.ndarray
 
-    def bounds(self, query: np.ndarray, longest: float) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the highest inner product that a vector below each centre can have."""
-        length = float(np.linalg.norm(query))
-        away = np.arccos(np.clip(self.centres[:, :-1] @ query / (length or 1), -1, 1))
+    def bounds(self, queries: np.ndarray, longest: float) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, the least and the highest inner product below each centre."""
+        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
+        away = np.arccos(np.clip(queries @ self.centres[:, :-1].T / np.where(lengths, lengths, 1), -1, 1))
         low, high = np.minimum(np.pi, away + self.radius + SLACK), np.maximum(0, away - self.radius - SLACK)
-        return length * longest * np.cos(low) - SLACK, length * longest * np.cos(high) + SLACK
+        return lengths * longest * np.cos(low) - SLACK, lengths * longest * np.cos(high) + SLACK
 
 
 class CoverTree:
@@ -98,26 +102,95 @@ class CoverTree:
             node += 1
         self.caps, self.order = Caps(np.array(centres), np.array(radius)), np.array(order)
 
-    def best(
-        self, bounds: tuple[np.ndarray, np.ndarray], scored: Callable[[int], tuple[np.ndarray, np.ndarray]], k: int, low: int, high: int
-    ) -> list[tuple[int, int]]:
-        """The ``k`` best (negated score, id) from ``low`` to ``high``, by ``scored`` leaves."""
-        least, highest = bounds
-        found: list[tuple[int, int]] = []
-        queue = [(-highest[0], 0)]
-        while queue:
+    def descend(self, queue: list[tuple[float, int]], bounds: tuple[list[float], list[float]], low: float, high: float, most: int) -> list[int]:
+        """Take the next ``most`` leaves off a queue of nodes, the highest bounds first.
+
+        Nodes without scores from ``low`` to ``high`` below them are left out.
+        """
+        (least, highest), leaves = bounds, []
+        while queue and len(leaves) < most:
             bound, node = heapq.heappop(queue)
-            if len(found) == k and bound > found[-1][0]:
-                break
-            for child in self.children[node]:
-                if highest[child] >= low and least[child] <= high:
-                    heapq.heappush(queue, (-highest[child], child))
-            if not self.children[node]:
-                scores, ids = scored(node)
-                fits = (scores >= (max(low, -found[-1][0]) if len(found) == k else low)) & (scores <= high)
-                if fits.any():
-                    found = sorted([*found, *zip((-scores[fits]).tolist(), ids[fits].tolist(), strict=True)])[:k]
-        return found
+            if -bound < low:
+                queue.clear()
+            elif self.children[node]:
+                for child in self.children[node]:
+                    if highest[child] >= low and least[child] <= high:
+                        heapq.heappush(queue, (-highest[child], child))
+            else:
+                leaves.append(node)
+        return leaves
+
+
+class Found(NamedTuple):
+    """Rows by the number of the window they are in."""
+
+    window: np.ndarray
+    score: np.ndarray
+    id: np.ndarray
+
+    def best(self, k: int) -> Found:
+        """The ``k`` highest scores of each window, the smallest ids of equal ones, in order."""
+        order = np.lexsort((self.id, -self.score, self.window))
+        window = self.window[order]
+        starts = np.flatnonzero(np.diff(window, prepend=-1))
+        place = np.arange(len(window)) - np.repeat(starts, np.diff(starts, append=len(window)))
+        return Found(*(column[order[place < k]] for column in self))
+
+
+class Asked(NamedTuple):
+    """Anchors and their windows; ``of`` is the anchor of each window, in ascending order."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    vectors: np.ndarray
+    of: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def search_block(ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, asked: Asked, longest: float, k: int, same: bool) -> Found:
+    """The ``k`` best vectors of a block for each window, of the anchor's label or of all others.
+
+    Each anchor descends the tree on its own. Anchors that reach a leaf in one round score its
+    vectors together.
+    """
+    tree = CoverTree(equally_long(vectors.astype(np.float64), longest))
+    kind = _exact(vectors, asked.vectors)
+    ids, labels, vectors, queries = ids[tree.order], labels[tree.order], vectors[tree.order].astype(kind), asked.vectors.astype(kind)
+    least, highest = (bound.tolist() for bound in tree.caps.bounds(asked.vectors.astype(np.float64), longest))
+    needed, high = asked.low.astype(kind), asked.high.astype(kind)
+    first = np.searchsorted(asked.of, np.arange(len(asked.ids) + 1))
+    queues = [[(-bound[0], 0)] for bound in highest]
+    found, most = Found(*(np.empty(0, np.int64) for _ in range(3))), 4
+    while any(queues):
+        visits: dict[int, list[int]] = {}
+        for anchor, queue in enumerate(queues):
+            if queue:
+                mine = slice(first[anchor], first[anchor + 1])
+                for leaf in tree.descend(queue, (least[anchor], highest[anchor]), needed[mine].min(), high[mine].max(), most):
+                    visits.setdefault(leaf, []).append(anchor)
+        parts = [found]
+        for leaf, anchors in visits.items():
+            run = tree.rows[leaf]
+            step = max(1, SCORES // (run.stop - run.start))
+            here = np.zeros(len(queries), dtype=bool)
+            here[anchors] = True
+            windows = np.flatnonzero(here[asked.of])
+            for at in range(0, len(windows), step):
+                some = windows[at : at + step]
+                whose, place = np.unique(asked.of[some], return_inverse=True)
+                scores = queries[whose] @ vectors[run].T
+                fits = ((labels[run] == asked.labels[whose, None]) == same) & (ids[run] != asked.ids[whose, None])
+                scores, fits = scores[place], fits[place]
+                fits &= (scores >= needed[some, None]) & (scores <= high[some, None])
+                window, row = np.nonzero(fits)
+                parts.append(Found(some[window], scores[window, row].astype(np.int64), ids[run][row]).best(k))
+        found = Found(*map(np.concatenate, zip(*parts, strict=True))).best(k)
+        last = np.flatnonzero(np.diff(found.window, append=-1))
+        full = np.bincount(found.window, minlength=len(needed))[found.window[last]] == k
+        needed[found.window[last[full]]] = found.score[last[full]]
+        most *= 8
+    return found
 
 
 def _angle(cosines: np.ndarray) -> float:
@@ -128,11 +201,10 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact inner products; in floating point, which is faster, where that is exact as well."""
-    if float(np.abs(vectors).max()) * float(np.abs(query).max()) * len(query) < 2**53:
-        return (vectors.astype(np.float64) @ query.astype(np.float64)).astype(np.int64)
-    return vectors @ query
+def _exact(vectors: np.ndarray, queries: np.ndarray) -> type:
+    """The kind of numbers in which inner products are exact and fastest."""
+    most = float(np.abs(vectors).max()) * float(np.abs(queries).max()) * vectors.shape[1]
+    return np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
 
 
 def _answer(longest: float, k: int, same: bool) -> Callable:
@@ -140,30 +212,19 @@ def _answer(longest: float, k: int, same: bool) -> Callable:
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for asked, filed in zip(batch.column("asked"), batch.column("vectors"), strict=True):
-                asked, filed = asked.values, filed.values
-                vectors = _matrix(filed.field("v"))
-                tree = CoverTree(equally_long(vectors.astype(np.float64), longest))
-                vectors = vectors[tree.order]
-                ids, labels = (filed.field(name).to_numpy()[tree.order] for name in ("id", "label"))
-                queries, windows = _matrix(asked.field("v")), asked.field("windows").to_pylist()
-                rows = []
-                for own, label, query, wanted in zip(asked.field("id").to_pylist(), asked.field("label").to_pylist(), queries, windows, strict=True):
-                    known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-                    def scored(node: int, own=own, label=label, query=query, known=known) -> tuple[np.ndarray, np.ndarray]:
-                        if node not in known:
-                            run = tree.rows[node]
-                            of_kind = ((labels[run] == label) == same) & (ids[run] != own)
-                            known[node] = (_products(vectors[run], query)[of_kind], ids[run][of_kind])
-                        return known[node]
-
-                    bounds = tree.caps.bounds(query.astype(np.float64), longest)
-                    for w in wanted:
-                        best = tree.best(bounds, scored, k, w["low"], w["high"])
-                        rows.extend((own, w["key"], w["high"], other, -score) for score, other in best)
-                columns = zip(*rows, strict=True) if rows else [()] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["anchor_id", "key", "high", "id", "score"])
+            for anchors, filed in zip(batch.column("asked"), batch.column("vectors"), strict=True):
+                anchors, filed = anchors.values, filed.values
+                lists = anchors.field("windows")
+                windows = lists.flatten()
+                keys, low, high = (windows.field(name).to_numpy() for name in ("key", "low", "high"))
+                of = np.repeat(np.arange(len(anchors)), pc.list_value_length(lists).to_numpy())
+                own = anchors.field("id").to_numpy()
+                asked = Asked(own, anchors.field("label").to_numpy(), _matrix(anchors.field("v")), of, low, high)
+                found = search_block(
+                    filed.field("id").to_numpy(), filed.field("label").to_numpy(), _matrix(filed.field("v")), asked, longest, k, same
+                )
+                columns = own[of[found.window]], keys[found.window], high[found.window], found.id, found.score
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor_id", "key", "high", "id", "score"])
 
     return answer
 
@@ -227,7 +288,7 @@ def mine(
             caps, many, starts = areas.value
             found = []
             for query, wanted in zip(_matrix(vectors).astype(np.float64), windows.to_pylist(), strict=True):
-                least, highest = caps.bounds(query, longest)
+                least, highest = (bound[0] for bound in caps.bounds(query[None], longest))
                 if at_home:
                     found.append(starts[[np.where(many > 0, highest, -np.inf).argmax()]])
                     continue
@@ -240,7 +301,9 @@ def mine(
             .groupBy("block", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
             .agg(F.collect_list(F.struct("id", "label", "v", "windows")).alias("asked"))
         )
-        met = filed.join(sent, "block").select("asked", "vectors")
+        # Searches take far longer than their data's size suggests, so the blocks are dealt to many tasks.
+        tasks = int(min(2 * blocks.sum(), MOST_TASKS))
+        met = filed.repartition(tasks, "block").join(sent.repartition(tasks, "block"), "block").select("asked", "vectors")
         return met.mapInArrow(_answer(longest, k, same), "anchor_id long, key long, high long, id long, score long")
 
     def ranked(found: DataFrame, k: int) -> DataFrame:

@@ -63,8 +63,8 @@ def test_bounds_hold_below_every_node():
     longest = float(np.linalg.norm(vectors, axis=1).max())
     tree = hard_negatives.CoverTree(hard_negatives.equally_long(vectors, longest))
     assert sorted(tree.order.tolist()) == list(range(900))
-    for query in rng.standard_normal((20, 5)):
-        least, highest = tree.caps.bounds(query, longest)
+    queries = rng.standard_normal((20, 5))
+    for query, least, highest in zip(queries, *tree.caps.bounds(queries, longest), strict=True):
         scores = vectors[tree.order] @ query
         for node, rows in enumerate(tree.rows):
             if not tree.children[node]:
