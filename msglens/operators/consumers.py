@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from msglens.functions.ordering import pack_pair, unpack_major, unpack_minor
 from msglens.operators.records import distinct_records
+from msglens.session import written
 
 PARTITION_KEY = ["group_id", "topic", "partition"]
 OFFSET_BUCKET = 1 << 16
@@ -93,30 +94,30 @@ def consumer_lag(commits: DataFrame, records: DataFrame, bucket: int = OFFSET_BU
     )
 
 
-def resume_group_read(commits: DataFrame, records: DataFrame, group_id: str) -> DataFrame:
+def resume_group_read(commits: DataFrame, records: DataFrame, group_id: str, columns: tuple[str, ...] = ("timestamp", "value")) -> DataFrame:
     """The records ``group_id`` has not read yet, in the topics it has committed to.
 
     Each partition resumes at the group's committed position, or at its earliest record when
-    the group never committed it.
+    the group never committed it. ``columns`` of the records come with their addresses.
     """
-    latest = latest_commits(commits).where(F.col("group_id") == group_id)
-    # One group's positions: at most one row per partition of the cluster's topics, a
-    # catalog-sized table, broadcast so the log is never shuffled by topic.
-    group_topics = F.broadcast(latest.select("topic").distinct())
-    positions = F.broadcast(latest.select("topic", "partition", "committed_offset"))
-    log = distinct_records(records).join(group_topics, "topic", "left_semi")
+    # Written first, so that Spark knows how small it is and need not shuffle the log by topic.
+    positions = written(latest_commits(commits).where(F.col("group_id") == group_id).select("topic", "partition", "committed_offset"), "group-positions")
+    log = distinct_records(records, columns).join(positions.select("topic").distinct(), "topic", "left_semi")
     return (
         log.join(positions, ["topic", "partition"], "left")
         .where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-        .select("topic", "partition", "offset", "timestamp", "value")
+        .select("topic", "partition", "offset", *columns)
     )
 
 
 def next_positions(read: DataFrame, group_id: str) -> DataFrame:
     """Commit rows that move ``group_id`` past everything in ``read``."""
-    return read.groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("committed_offset")
-    ).select(
+    return commit_rows(read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")), group_id)
+
+
+def commit_rows(positions: DataFrame, group_id: str) -> DataFrame:
+    """``positions`` (``topic``, ``partition``, ``committed_offset``) in the columns of the commit log."""
+    return positions.select(
         F.lit(group_id).alias("group_id"),
         "topic",
         "partition",

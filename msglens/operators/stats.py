@@ -64,8 +64,8 @@ def _windowed_stats(windowed: DataFrame, group: list[str], length: Column, int_a
     ).select(*group, "window_start", "window_end", "message_count", "avg_length", "min_length", "max_length")
 
 
-def summaries(counted: DataFrame, group: list[str], k: int = 10) -> DataFrame:
-    """The timed consumer's summary over ``counted`` rows (status ok or non_string).
+def word_totals(counted: DataFrame, group: list[str]) -> DataFrame:
+    """Word counts and length figures of ``counted`` rows (status ok or non_string) by ``group``.
 
     ``counted`` holds ``(*group, partition, offset, message)``, ``message`` NULL where it is not a
     string. Every row gives its tokens and a NULL before them that stands for the message, so one
@@ -77,13 +77,25 @@ def summaries(counted: DataFrame, group: list[str], k: int = 10) -> DataFrame:
         F.posexplode(F.concat(F.array(F.lit(None).cast("string")), tokens)).alias("pos", "word"),
     )
     length = F.when(F.col("word").isNull(), F.col("_length"))
-    totals = rows.groupBy(*group, "word").agg(
+    return rows.groupBy(*group, "word").agg(
         F.count("*").alias("word_count"),
         F.min(arrival_position(F.col("offset"), F.col("partition"), F.col("pos"))).alias("first_seen"),
-        F.avg(length).alias("_avg"),
+        F.sum(length).alias("_sum"),
+        F.count(length).alias("_lengths"),
         F.min(length).alias("_min"),
         F.max(length).alias("_max"),
     )
+
+
+def merged_totals(totals: DataFrame, group: list[str]) -> DataFrame:
+    """:func:`word_totals` of parts put together by ``group``."""
+    return totals.groupBy(*group, "word").agg(
+        *[F.sum(c).alias(c) for c in ("word_count", "_sum", "_lengths")], *[F.min(c).alias(c) for c in ("first_seen", "_min")], F.max("_max").alias("_max")
+    )
+
+
+def summaries_of(totals: DataFrame, group: list[str], k: int = 10) -> DataFrame:
+    """The timed consumer's summary by ``group`` from its :func:`word_totals`."""
     is_word = F.col("word").isNotNull()
     order = Window.partitionBy(*group).orderBy(is_word, F.col("word_count").desc(), F.col("first_seen"))
     best = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
@@ -93,12 +105,17 @@ def summaries(counted: DataFrame, group: list[str], k: int = 10) -> DataFrame:
         F.transform(
             ranked, lambda e: F.struct(e["word"].alias("word"), e["word_count"].alias("word_count"))
         ).cast(TOP_WORDS_TYPE).alias("top_words"),
-        one_decimal(F.max("_avg")).alias("avg_length"),
+        one_decimal(F.max(F.when(~is_word & (F.col("_lengths") > 0), F.col("_sum") / F.col("_lengths")))).alias("avg_length"),
         F.max("_min").cast("int").alias("min_length"),
         F.max("_max").cast("int").alias("max_length"),
     )
 
 
+def summaries(counted: DataFrame, group: list[str], k: int = 10) -> DataFrame:
+    """The timed consumer's summary over ``counted`` rows, as :func:`word_totals` takes them."""
+    return summaries_of(word_totals(counted, group), group, k)
+
+
 def run_summary(records: DataFrame, k: int = 10) -> DataFrame:
     """Per topic over the whole log: total, top k words and one-decimal length statistics."""
     return summaries(classified(records).where(F.col("counted")), ["topic"], k)

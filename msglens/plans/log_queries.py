@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from msglens.operators import records as rec
-from msglens.operators import lateness, running, stats, words
+from msglens.operators import corrections, lateness, running, stats, words
+from msglens.session import job_dir, written
 from msglens.sources.tables import read_table
 
 
@@ -163,6 +164,18 @@ def running_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return running.running_top_words(_records(spark, data_dir), 5)
 
 
+def late_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish per-minute results as a watermarked job does, then put right those that lost late messages.
+
+    Returns the corrected windows with their published and complete statistics.
+    """
+    folder = job_dir(spark, "late_correction_job")
+    messages = written(corrections.timed_messages(read_table(spark, data_dir, "records")), "timed-messages")
+    tables = f"{folder}/stats", f"{folder}/words"
+    corrections.publish(messages, *tables)
+    return corrections.correct(messages, *tables)
+
+
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records a one-minute windowed job with a 5-second watermark drops as late."""
     return lateness.late_records(_records(spark, data_dir))

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from msglens.functions.payload import with_payload_status
 from msglens.session import job_dir
+from msglens.sources.log import FileLog
 from msglens.sources.tables import read_table, stream_table
 from msglens.streaming import consumer_jobs, ingest_jobs, log_jobs, running_jobs
 
@@ -88,16 +90,35 @@ def stream_timed_summary(spark: SparkSession, data_dir: str, seconds: float = 60
     return consumer_jobs.timed_summary_job(spark, _stream(spark, data_dir), job_dir(spark, "stream_timed_summary"), seconds)
 
 
+def _log(spark: SparkSession, data_dir: str, job: str) -> FileLog:
+    """The inbound log, to be continued in a fresh folder."""
+    given = [read_table(spark, data_dir, name) for name in ("records", "consumer_commits", "topics")]
+    return FileLog(spark, job_dir(spark, job), *given)
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate request files as they arrive; returns the published log records."""
     requests = stream_table(spark, data_dir, "requests")
-    return ingest_jobs.produce_job(spark, requests, job_dir(spark, "stream_ingest"))["published"]
+    published = ingest_jobs.produce_job(spark, requests, _log(spark, data_dir, "stream_ingest"))["published"]
+    return published.select("request_id", "topic", "key", "value")
 
 
 def produce_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The producer's whole job: validation rows, with accepted messages published and rejections kept."""
+    """The producer's whole job: validation rows, with accepted messages appended to the log and rejections kept."""
     requests = stream_table(spark, data_dir, "requests")
-    return ingest_jobs.produce_job(spark, requests, job_dir(spark, "produce_messages"))["validated"]
+    return ingest_jobs.produce_job(spark, requests, _log(spark, data_dir, "produce_messages"))["validated"]
+
+
+def message_flow_job(spark: SparkSession, data_dir: str, group_id: str = "message-readers") -> DataFrame:
+    """From posted bodies to a consumer: validate, publish, and read each new message back once.
+
+    The group joins at the end of the log as it stands, so it reads the new records only.
+    """
+    log = _log(spark, data_dir, "message_flow_job")
+    log.subscribe(group_id)
+    ingest_jobs.produce_job(spark, stream_table(spark, data_dir, "requests"), log)
+    read = with_payload_status(log.read_new(group_id))
+    return read.select("request_id", "topic", "partition", "offset", "message")
 
 
 def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """The producer as a streaming job: validate request bodies as files arrive and publish.
 
-Request files are read with the declared ``requests`` schema. Each micro-batch writes three
-outputs in ``foreachBatch`` - the validation rows, the published log records and the
-rejections with their raw body - each to a ``batch=<id>`` folder that a retry overwrites.
-A streaming de-duplication on ``request_id`` (state in the checkpoint) publishes each request
-once, also when it is repeated in the input or the job restarts.
+Request files are read with the declared ``requests`` schema. Each micro-batch writes the
+validation rows and the rejections with their raw body, and appends the accepted messages to the
+log, each to a ``batch=<id>`` folder that a retry overwrites. A streaming de-duplication on
+``request_id`` (state in the checkpoint) publishes each request once, also when it is repeated in
+the input or the job restarts.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from msglens.operators import ingest
+from msglens.sources.log import FileLog
 from msglens.streaming.log_jobs import Outputs
 from msglens.streaming.runner import drain, read_output, use_rocksdb
 
@@ -24,14 +25,6 @@ VALIDATED_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
-PUBLISHED_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("key", T.BinaryType()),
-        T.StructField("value", T.BinaryType()),
-    ]
-)
 REJECTED_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -42,14 +35,13 @@ REJECTED_SCHEMA = T.StructType(
 )
 
 
-def produce_job(
-    spark: SparkSession, requests: DataFrame, work_dir: str, available_now: bool = True
-) -> dict[str, DataFrame]:
-    """Validate every request once, publish accepted messages, keep rejections with reasons."""
+def produce_job(spark: SparkSession, requests: DataFrame, log: FileLog, available_now: bool = True) -> dict[str, DataFrame]:
+    """Validate every request once, append accepted messages to ``log``, keep rejections with reasons.
+
+    The job's outputs and checkpoint lie in the log's folder.
+    """
     use_rocksdb(spark)
-    o = Outputs(work_dir)
-    once = requests.dropDuplicates(["request_id"]) if requests.isStreaming else requests
-    validated = ingest.validate_requests(once)
+    o = Outputs(log.folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -57,17 +49,17 @@ def produce_job(
             batch.select(*VALIDATED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
                 f"{o.out('validated')}/batch={batch_id}"
             )
-            ingest.publish_records(batch).write.mode("overwrite").parquet(f"{o.out('published')}/batch={batch_id}")
             ingest.rejections(batch).write.mode("overwrite").parquet(f"{o.out('rejected')}/batch={batch_id}")
+            log.append(batch, batch_id)
         finally:
             batch.unpersist()
 
-    q = validated.writeStream.foreachBatch(write).option("checkpointLocation", o.checkpoint("produce"))
+    q = ingest.validate_requests(requests).writeStream.foreachBatch(write).option("checkpointLocation", o.checkpoint("produce"))
     q = (q.trigger(availableNow=True) if available_now else q).start()
     if available_now:
         drain(q)
     return {
         "validated": read_output(spark, o.out("validated"), VALIDATED_SCHEMA),
-        "published": read_output(spark, o.out("published"), PUBLISHED_SCHEMA),
+        "published": log.records().where("request_id IS NOT NULL"),
         "rejected": read_output(spark, o.out("rejected"), REJECTED_SCHEMA),
     }

@@ -100,7 +100,7 @@ STAMPED_SCHEMA = T.StructType(
         T.StructField("processing_time", T.TimestampType()),
     ]
 )
-ECHO_SCHEMA = T.StructType(
+STAMPED_ECHO_SCHEMA = T.StructType(
     [*STAMPED_SCHEMA.fields[:-1], T.StructField("process_time", T.TimestampType())]
 )
 WORD_COUNT_SCHEMA = T.StructType(
@@ -292,7 +292,7 @@ def all_time_job(
     if available_now:
         drain(*queries)
     return {
-        "echo": read_output(spark, o.out("echo"), ECHO_SCHEMA),
+        "echo": read_output(spark, o.out("echo"), STAMPED_ECHO_SCHEMA),
         "words": latest_per_key(spark, o.out("words"), WORD_COUNT_SCHEMA, ["topic", "word"]),
         "stats": latest_per_key(spark, o.out("stats"), STATS_SCHEMA, ["topic"]),
     }
