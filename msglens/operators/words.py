@@ -183,3 +183,33 @@ def vocabulary_size(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     return words.groupBy("topic", "hour_start").agg(
         F.approx_count_distinct("word", rsd).alias("distinct_words")
     )
+
+
+def trending_words(records: DataFrame, k: int = 10) -> DataFrame:
+    """Per topic and hour, the words whose share of all words rose most since the hour before.
+
+    Each count is also handed to the next hour, so one aggregation brings both hours together.
+    Within an hour all shares have the same two totals, so rises are compared as whole numbers.
+    """
+    ok = ok_messages(records).where("timestamp IS NOT NULL").select(
+        "topic", "partition", "offset", F.date_trunc("hour", "timestamp").alias("hour_start"), F.posexplode(clean_tokens(F.col("message"))).alias("pos", "word")
+    )
+    now = counted_with_first_seen(ok, ["topic", "hour_start"]).withColumn("previous", F.lit(0).cast("long"))
+    then = now.select(
+        "topic", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"), "word", F.lit(0).cast("long").alias("word_count"),
+        F.lit(None).alias("first_seen"), F.col("word_count").alias("previous"),
+    )
+    both = now.select(*then.columns).union(then).groupBy("topic", "hour_start", "word").agg(
+        F.sum("word_count").alias("n"), F.min("first_seen").alias("first_seen"), F.sum("previous").alias("p")
+    )
+    totals = both.groupBy("topic", "hour_start").agg(F.sum("n").alias("all_n"), F.sum("p").alias("all_p")).where("all_n > 0 AND all_p > 0")
+
+    def whole(column: str) -> Column:
+        return F.col(column).cast("decimal(19,0)")
+
+    rise = whole("n") * whole("all_p") - whole("p") * whole("all_n")
+    risen = both.join(totals, ["topic", "hour_start"]).withColumn("rise", rise).where("rise > 0")
+    order = Window.partitionBy("topic", "hour_start").orderBy(F.desc("rise"), "first_seen")
+    return risen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "topic", "hour_start", "rank", "word", (F.col("n") / F.col("all_n")).alias("share"), (F.col("p") / F.col("all_p")).alias("previous_share")
+    )

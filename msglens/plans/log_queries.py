@@ -109,6 +109,11 @@ def windowed_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.windowed_top_words(_records(spark, data_dir), 5)
 
 
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and hour, the ten words whose share rose most since the hour before."""
+    return words.trending_words(_records(spark, data_dir))
+
+
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words holding at least 0.1% of a topic's clean tokens."""
     return words.heavy_hitters(_records(spark, data_dir), 0.001)

@@ -51,11 +51,14 @@ class FileLog:
     def append(self, validated: DataFrame, batch_id: int) -> None:
         """Append the accepted requests of a batch; repeating the batch changes nothing."""
         placed = ingest.place_records(validated, self.partitions, self._ends(before=batch_id), self.topic)
-        path = f"{table_path(self.folder, 'records')}/batch={batch_id}"
-        placed.select(*APPENDED.fieldNames()).write.mode("overwrite").parquet(path)
-        new = self.spark.read.schema(APPENDED).parquet(path).groupBy("partition").agg((F.max("offset") + 1).alias("end"))
+        placed.select(*APPENDED.fieldNames()).write.mode("overwrite").parquet(f"{table_path(self.folder, 'records')}/batch={batch_id}")
+        new = self.appended(batch_id).groupBy("partition").agg((F.max("offset") + 1).alias("end"))
         new.write.mode("overwrite").parquet(f"{self.folder}/ends/batch={batch_id}")
 
+    def appended(self, batch_id: int) -> DataFrame:
+        """The records that a batch appended."""
+        return self.spark.read.schema(APPENDED).parquet(f"{table_path(self.folder, 'records')}/batch={batch_id}")
+
     def commits(self) -> DataFrame:
         """All commits, in the columns of the commit log."""
         own = read_output(self.spark, table_path(self.folder, "consumer_commits"), CONSUMER_COMMITS)
