@@ -36,15 +36,18 @@ class PieceIds:
         self._known: dict[str, bytes] = {}
         self._chars = 0
 
+    def learn(self, pieces: set[str]) -> None:
+        """Work out the ids of all ``pieces`` that are not known; they stay known until the next call."""
+        if self._chars > self._most_chars:
+            self._known, self._chars = {}, 0
+        if new := list(pieces.difference(self._known)):
+            self._known.update(zip(new, self._encode(new), strict=True))
+            self._chars += sum(map(len, new))
+
     def join(self, pieces: list[str]) -> bytes:
         """The ids of ``pieces``, one after the other."""
         try:
             return b"".join(map(self._known.__getitem__, pieces))
         except KeyError:
-            new = list(set(pieces).difference(self._known))
-        if self._chars > self._most_chars:
-            self._known, self._chars = {}, 0
-            new = list(set(pieces))
-        self._known.update(zip(new, self._encode(new), strict=True))
-        self._chars += sum(map(len, new))
+            self.learn(set(pieces))
         return b"".join(map(self._known.__getitem__, pieces))

@@ -28,12 +28,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from msglens.llm.pieces import PieceIds, pack_ids, part_marks
-from msglens.llm.tables import open_store, stored
+from msglens.llm.pieces import ID_BYTES, PieceIds, pack_ids, part_marks
+from msglens.llm.tables import open_store, stored, text_slices
 from msglens.llm.word_bpe import read_spec
 from msglens.session import job_dir
 
 BLOCK_IDS = 1 << 18
+#: Bytes of text whose new words are encoded together.
+SLICE_BYTES = 1_000_000
+WORDS_TOGETHER = 50
 #: No word crosses from one lane of a block to the next, so that lanes are packed side by side.
 LANE_IDS = 1 << 10
 #: Ids in a word by selector; selector 0 is the escape, 15 is unused.
@@ -187,19 +190,41 @@ class _LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._pieces = PieceIds(self._encode_all)
+        self._special = {t.content: number for number, t in self._tokenizer.get_added_tokens_decoder().items()}
+        self._pieces = PieceIds(self._encode_words)
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         return [pack_ids(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words without special tokens. The library takes less time for a few dozen words
+        in one text, with such a token between them, than for as many texts."""
+        if not self._special:
+            return self._encode_all(words)
+        mark, number = next(iter(self._special.items()))
+        packed: list[bytes] = []
+        joined = [mark.join(words[at : at + WORDS_TOGETHER]) for at in range(0, len(words), WORDS_TOGETHER)]
+        for found in self._tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(found.ids, dtype="<u4")
+            ends = np.flatnonzero(ids == number).tolist()
+            held = ids.tobytes()
+            packed.extend(held[ID_BYTES * start : ID_BYTES * end] for start, end in zip([0, *[e + 1 for e in ends]], [*ends, len(ids)], strict=True))
+        return packed
+
+    def _words(self, text: str) -> list[str] | None:
+        """The words of ``text`` if it can be encoded word by word."""
         words = text.split()
         alone = len(text) == sum(map(len, words)) + len(words) - 1  # white space stands only singly, inside
         if not alone or "\x00" in text or any(s in text for s in self._special):
-            return self._encode_all([text])[0]
+            return None
         text = part_marks(text, "\x00")
-        return self._pieces.join(text.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00"))
+        return text.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00")
+
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text; words new to this worker are encoded together."""
+        parted = [self._words(text) for text in texts]
+        self._pieces.learn(set().union(*filter(None, parted)))
+        return [self._encode_all([text])[0] if words is None else self._pieces.join(words) for text, words in zip(texts, parted, strict=True)]
 
 
 @functools.lru_cache(maxsize=2)
@@ -230,9 +255,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id:
                 path = f"{folder}/{part:06d}-{uuid.uuid4().hex}.ids"
                 out = store.open_output_stream(open_store(path)[1])
                 writer = _Writer(out)
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                packed = encoder.encode(value.as_py()) if value.is_valid else b""
-                writer.add(key, np.frombuffer(packed + end, dtype="<u4"))
+            for rows in text_slices(batch, "text", SLICE_BYTES):
+                texts = [text or "" for text in rows.column("text").to_pylist()]
+                for key, packed in zip(rows.column("doc_id").to_pylist(), encoder.encode_texts(texts), strict=True):
+                    writer.add(key, np.frombuffer(packed + end, dtype="<u4"))
         if writer is not None:
             n_docs, n_tokens = writer.close()
             out.close()
