@@ -10,8 +10,12 @@ Two relations between sets keep this cheap, also where thousands of near copies
   late entries visit none.
 * Sets that agree in a minimum hash are first compared with one leader each. A near copy then
   takes over its leader's answers: with the distance between leader and another set known, the
-  triangle inequality settles most pairs, and only the rest is compared. Members of one leader
-  are grouped through it; their links to each other are counted without a row for each pair.
+  triangle inequality settles most pairs, and only the rest is compared.
+
+Texts with random changes to one original are all near to each other, yet few may be linked. So sets
+that are merely close to a set of the same minimum hash join its camp, and the index is not asked
+for pairs within a camp. These are compared by what sets each member apart from the camp's head, in
+blocks of members and without a row for each pair.
 
 Shingles are ordered by how common they are in the whole corpus, counted in a fixed number of
 buckets; the order decides only the cost, never the result. Shingles are compared by 64-bit
@@ -43,7 +47,9 @@ BUCKET_BITS = 20
 #: Counts travel in so many equal parts.
 PARTS = 1024
 LEADER_HASHES = 4
-#: About so many members of one leader are compared with so many others at a time.
+#: How much of their union two sets must share to be in one camp, in hundredths.
+CAMP_SHARE = 70
+#: About so many members of one camp are compared with so many others at a time.
 BLOCK_MEMBERS = 1000
 #: Shingles that one step of such a comparison covers.
 BLOCK_SHINGLES = 4096
@@ -201,15 +207,15 @@ def distances(docs: DataFrame, pairs: DataFrame, size: int, listed: bool = False
 
 
 def _reachable(entries: DataFrame, like: Likeness) -> DataFrame:
-    """Pairs of entries of one list, at most one of each leader, that can still be similar.
+    """Pairs of entries of one list, of different camps, that can still be similar.
 
-    ``entries`` has ``token``, ``at`` (its place in the set's order), ``id``, ``n`` and ``leader``.
+    ``entries`` has ``token``, ``at`` (its place in the set's order), ``id``, ``n`` and ``camp``.
     """
-    several = entries.groupBy("token").agg(F.min("leader").alias("_low"), F.max("leader").alias("_high")).where("_low != _high")
+    several = entries.groupBy("token").agg(F.min("camp").alias("_low"), F.max("camp").alias("_high")).where("_low != _high")
     live = stored(entries.join(several.select("token"), "token", "left_semi"), "index-entries")
-    # In lists that one leader's members fill, those need no look at each other.
-    main = live.groupBy("token").agg(F.mode("leader").alias("main"))
-    live = live.join(main, "token").withColumn("main", F.col("leader") == F.col("main"))
+    # In lists that one camp's members fill, those need no look at each other.
+    main = live.groupBy("token").agg(F.mode("camp").alias("main"))
+    live = live.join(main, "token").withColumn("main", F.col("camp") == F.col("main"))
 
     # What stands before a set's first common shingle is not shared, which limits the other's size.
     both = like.part + like.whole
@@ -225,7 +231,7 @@ def _reachable(entries: DataFrame, like: Likeness) -> DataFrame:
             b,
             (F.col("a.token") == F.col("b.token"))
             & (F.col("a.band") == F.col("b.band"))
-            & (F.col("a.leader") != F.col("b.leader"))
+            & (F.col("a.camp") != F.col("b.camp"))
             & (F.struct("a.n", "a.id") < F.struct("b.n", "b.id"))
             & like.near_size(F.col("a.n"), F.col("b.n"))
             & (both * left >= like.part * total),
@@ -259,37 +265,39 @@ def similar_groups(
 
     hashed = distinct.select("id", "n", F.posexplode("hashes").alias("k", "hash"))
     first = hashed.groupBy("k", "hash").agg(F.min(F.struct("id", "n")).alias("first"))
+    loose = Likeness(words, min(CAMP_SHARE * like.whole, 100 * like.part), 100 * like.whole)
     near = hashed.join(first, ["k", "hash"]).where(
-        (F.col("id") != F.col("first.id")) & like.near_size(F.col("n"), F.col("first.n"))
+        (F.col("id") != F.col("first.id")) & loose.near_size(F.col("n"), F.col("first.n"))
     )
     sizes = distinct.select("id", "n")
-    led = _linked(distances(docs, near.select(F.col("id").alias("a"), F.col("first.id").alias("b")), words), sizes, like)
-    leaders = stored(
-        led.groupBy(F.col("a").alias("id")).agg(F.min(F.struct(F.col("b").alias("leader"), "apart")).alias("m")).select("id", "m.*"),
-        "leaders",
+    close = stored(
+        _linked(distances(docs, near.select(F.col("id").alias("a"), F.col("first.id").alias("b")), words), sizes, loose), "close-sets"
     )
+    led = _linked(close, sizes, like)
+
+    def nearest(pairs: DataFrame, name: str) -> DataFrame:
+        first = pairs.groupBy(F.col("a").alias("id")).agg(F.min(F.struct(F.col("b").alias(name), "apart")).alias("m"))
+        return stored(first.select("id", "m.*"), name)
+
+    leaders, camps = nearest(led, "leader"), nearest(close, "camp")
 
     entries = (
-        distinct.join(leaders, "id", "left")
-        .select("id", "n", F.coalesce("leader", "id").alias("leader"), F.posexplode("prefix").alias("at", "token"))
+        distinct.join(camps, "id", "left")
+        .select("id", "n", F.coalesce("camp", "id").alias("camp"), F.posexplode("prefix").alias("at", "token"))
     )
     found = stored(_reachable(entries, like), "candidates")
     derived = stored(_derive(docs, found, leaders, like), "derived")
     exact = distances(docs, derived.where("NOT sure").select(F.col("x").alias("a"), F.col("y").alias("b")), words)
-    links = stored(
-        led.select("a", "b", F.lit(False).alias("across"))
-        .union(derived.where("sure").select("x", "y", F.lit(True)))
-        .union(_linked(exact, sizes, like).select("a", "b", F.lit(True))),
-        "links",
-    )
+    across = stored(derived.where("sure").select(F.col("x").alias("a"), F.col("y").alias("b")).union(_linked(exact, sizes, like).select("a", "b")), "links-across")
+    within = stored(_links_within(docs, camps, sizes, like), "links-within")
+    links = led.select("a", "b").union(across).union(within.where("joined IS NOT NULL").select("class", "joined"))
     groups = components(links)
     resolved = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     counted = []
     if count_links:
-        # Two sets have either one leader or two, so each link is in one of the counts.
-        across = links.where("across")
+        # Two sets have either one camp or two, so each link is in one of the counts.
         ends = across.select(F.col("a").alias("class")).union(across.select("b")).withColumn("n_links", F.lit(1))
-        degrees = ends.union(_links_within(docs, leaders, sizes, like)).groupBy("class").agg(F.sum("n_links").alias("n_links"))
+        degrees = ends.union(within.select("class", "n_links")).groupBy("class").agg(F.sum("n_links").alias("n_links"))
         resolved = resolved.join(degrees, "class", "left")
         counted = [F.coalesce("n_links", F.lit(0)).alias("n_links")]
     return sets.select("id", "n", "s1", "s2").join(resolved, ["n", "s1", "s2"], "left").select(
@@ -300,43 +308,48 @@ def similar_groups(
     )
 
 
-def _links_within(docs: DataFrame, leaders: DataFrame, sizes: DataFrame, like: Likeness) -> DataFrame:
-    """Counts (``n_links``) of each set's (``class``) links to sets with the same leader, to be summed.
+def _links_within(docs: DataFrame, camps: DataFrame, sizes: DataFrame, like: Likeness) -> DataFrame:
+    """Links between sets (``class``) of one camp: counts ``n_links``, to be summed, and ``joined``.
+
+    ``joined`` is NULL or a set in the same group of linked sets; these pairs connect all such groups.
 
     A set's weight is chosen so that two sets are similar if their weights, less a fixed amount for
-    each shingle by which both differ from the leader, sum up to 0 at most. Where the weights alone
-    do, counting sets by weight is enough. Other pairs are compared in blocks.
+    each shingle by which both differ from the camp's head, sum up to 0 at most. Where the weights
+    alone do, counting sets by weight is enough, and the lightest set is linked to all that have
+    such a link. Other pairs are compared in blocks.
     """
     more, less = like.whole + like.part, like.whole - like.part
-    alone = leaders.select(F.col("leader").alias("id")).distinct().join(leaders, "id", "left_anti")
+    alone = camps.select(F.col("camp").alias("id")).distinct().join(camps, "id", "left_anti")
     members = stored(
-        leaders.select("id", "leader", "apart").union(alone.select("id", "id", F.lit(0))).join(sizes, "id")
-        .select("id", "leader", (more * F.col("apart") - less * F.col("n")).cast("long").alias("weight")),
+        camps.select("id", "camp", "apart").union(alone.select("id", "id", F.lit(0))).join(sizes, "id")
+        .select("id", "camp", (more * F.col("apart") - less * F.col("n")).cast("long").alias("weight")),
         "members",
     )
-    tally = members.groupBy("leader", "weight").agg(F.count("*").alias("sets"))
+    tally = members.groupBy("camp", "weight").agg(F.count("*").alias("sets"))
     light = (
-        tally.select("leader", "weight").join(tally.toDF("leader", "other", "sets"), "leader").where("weight + other <= 0")
-        .groupBy("leader", "weight").agg(F.sum("sets").alias("sets"))
+        tally.select("camp", "weight").join(tally.toDF("camp", "other", "sets"), "camp").where("weight + other <= 0")
+        .groupBy("camp", "weight").agg(F.sum("sets").alias("sets"))
     )
+    lightest = members.groupBy("camp").agg(F.min(F.struct("weight", "id")).alias("lightest"), F.max("weight").alias("most"))
     itself = F.when(F.col("weight") <= 0, 1).otherwise(0)
-    settled = members.join(light, ["leader", "weight"]).select(F.col("id").alias("class"), (F.col("sets") - itself).alias("n_links"))
+    settled = members.join(light, ["camp", "weight"]).join(lightest, "camp").select(
+        F.col("id").alias("class"), (F.col("sets") - itself).alias("n_links"), F.col("lightest.id").alias("joined")
+    )
 
-    heaviest = members.groupBy("leader").agg(F.max("weight").alias("most"))
-    heavy = members.join(heaviest, "leader").where("weight + most > 0").drop("most")
-    blocks = heavy.groupBy("leader").agg(F.count("*").alias("sets")).where("sets > 1").select(
-        "leader", F.ceil(F.col("sets") / BLOCK_MEMBERS).alias("blocks")
+    heavy = members.join(lightest, "camp").where("weight + most > 0").select("id", "camp", "weight")
+    blocks = heavy.groupBy("camp").agg(F.count("*").alias("sets")).where("sets > 1").select(
+        "camp", F.ceil(F.col("sets") / BLOCK_MEMBERS).alias("blocks")
     )
-    heavy = stored(heavy.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")), "heavy-members")
-    differences = distances(docs, heavy.select(F.col("id").alias("a"), F.col("leader").alias("b")), like.words, listed=True)
+    heavy = stored(heavy.join(blocks, "camp").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")), "heavy-members")
+    differences = distances(docs, heavy.select(F.col("id").alias("a"), F.col("camp").alias("b")), like.words, listed=True)
     met = (
         heavy.join(differences.select(F.col("a").alias("id"), "apart"), "id")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("id", "weight", "apart", "block", "leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("id", "weight", "apart", "block", "camp", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
 
     def compare(rows: pa.Table) -> pa.Table:
-        block, weight = rows["block"].to_numpy(), rows["weight"].to_numpy()
+        block, weight, ids = (rows[name].to_numpy() for name in ("block", "weight", "id"))
         apart = pa.concat_arrays(rows["apart"].chunks)
         row = np.repeat(np.arange(len(rows)), pc.list_value_length(apart).to_numpy())
         _, column, held = np.unique(apart.flatten().to_numpy(), return_inverse=True, return_counts=True)
@@ -354,9 +367,31 @@ def _links_within(docs: DataFrame, leaders: DataFrame, sizes: DataFrame, like: L
         found = np.zeros(len(rows), dtype=np.int64)
         found[other] = linked.sum(axis=0)
         found[one] = linked.sum(axis=1)
-        return pa.table({"class": rows["id"], "n_links": found})
-
-    return settled.union(met.groupBy("leader", "low", "high").applyInArrow(compare, "class long, n_links long"))
+        edges = [(ids[one[a]], ids[b]) for a, b in spanning(linked, other)]
+        counts = pa.table({"class": ids, "n_links": found, "joined": pa.nulls(len(rows), pa.int64())})
+        ends = [pa.array([e[side] for e in edges], pa.int64()) for side in (0, 1)]
+        return pa.concat_tables([counts, pa.table({"class": ends[0], "n_links": np.zeros(len(edges), dtype=np.int64), "joined": ends[1]})])
+
+    return settled.union(met.groupBy("camp", "low", "high").applyInArrow(compare, "class long, n_links long, joined long"))
+
+
+def spanning(linked: np.ndarray, columns: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Few of the links between rows and ``columns`` that connect whatever all of them connect."""
+    rows_left, columns_left = linked.any(axis=1), np.ones(linked.shape[1], dtype=bool)
+    while rows_left.any():
+        reached = [int(rows_left.argmax())]
+        rows_left[reached] = False
+        while reached:
+            row = reached.pop()
+            new = np.flatnonzero(linked[row] & columns_left)
+            columns_left[new] = False
+            for column in new:
+                yield row, columns[column]
+                more = np.flatnonzero(linked[:, column] & rows_left)
+                rows_left[more] = False
+                for other in more:
+                    yield int(other), columns[column]
+                reached.extend(more.tolist())
 
 
 def _linked(measured: DataFrame, sizes: DataFrame, like: Likeness) -> DataFrame:

@@ -307,3 +307,30 @@ def test_nearest_vectors_reach_high_recall(spark):
     assert neighbours.nearest(table.where("vec_id < 0"), F.col("vec_id") % 20 == 0, k=10).count() == 0
     few = neighbours.nearest(table.where("vec_id < 5"), F.col("vec_id") == 0, k=10).collect()
     assert [r.vec_id for r in few] == [1, 2, 3, 4]
+
+
+def test_random_changes_to_one_text_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Copies of one made-up text, each with other words changed: near to each other, yet not linked."""
+    rng = random.Random(12)
+    base = _prose(rng, 400).split()
+    rows = []
+    for k in range(300):
+        words = list(base)
+        for at in rng.sample(range(400), 6):
+            words[at] = f"changed{k}x{at}"
+        rows.append((k, " ".join(words)))
+    rows += [(1000, rows[7][1] + " end"), (1001, " ".join(base))]
+    asked = []
+    distances = similar.distances
+
+    def counted(docs, pairs, *args, **kinds):
+        asked.append(pairs.select("a", "b").distinct().count())
+        return distances(docs, pairs, *args, **kinds)
+
+    monkeypatch.setattr(similar, "distances", counted)
+    found = {r.doc_id: r for r in similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(asked) < 10 * len(rows)
+    sets = {k: {tuple(words[i : i + 3]) for i in range(len(words) - 2)} for k, words in ((k, t.split()) for k, t in rows)}
+    degree = {k: sum(100 * len(s & o) >= 90 * len(s | o) for j, o in sets.items() if j != k) for k, s in sets.items()}
+    assert {k: r.n_links for k, r in found.items()} == degree
+    assert degree[1001] > 100 and found[1000].component_id == found[7].component_id
