@@ -29,20 +29,28 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 
 
 class PieceIds:
-    """Maps pieces to ids through ``encode``; forgets all pieces once they hold too much text."""
+    """Maps pieces to ids through ``encode``.
+
+    Known pieces are in two generations. When the younger one holds half of ``most_chars``, it
+    becomes the older one, whose pieces are forgotten unless they have come up again.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], most_chars: int = 5_000_000) -> None:
         self._encode, self._most_chars = encode, most_chars
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._chars = 0
 
     def learn(self, pieces: set[str]) -> None:
-        """Work out the ids of all ``pieces`` that are not known; they stay known until the next call."""
-        if self._chars > self._most_chars:
-            self._known, self._chars = {}, 0
-        if new := list(pieces.difference(self._known)):
+        """Have the ids of all ``pieces`` ready until the next call."""
+        if 2 * self._chars > self._most_chars:
+            self._known, self._older, self._chars = {}, self._known, 0
+        missing = pieces.difference(self._known)
+        again = missing.intersection(self._older)
+        self._known.update({piece: self._older[piece] for piece in again})
+        if new := list(missing - again):
             self._known.update(zip(new, self._encode(new), strict=True))
-            self._chars += sum(map(len, new))
+        self._chars += sum(map(len, missing))
 
     def join(self, pieces: list[str]) -> bytes:
         """The ids of ``pieces``, one after the other."""

@@ -171,10 +171,11 @@ def _describe(common: Callable[[], np.ndarray], like: Likeness) -> Callable:
     return describe
 
 
-def distances(docs: DataFrame, pairs: DataFrame, size: int, listed: bool = False) -> DataFrame:
+def distances(docs: DataFrame, pairs: DataFrame, size: int, close: Likeness | None = None) -> DataFrame:
     """``pairs`` (``a``, ``b``) with ``apart``, the number of shingles that only one of them has.
 
-    If ``listed``, ``apart`` holds these shingles themselves.
+    With ``close``, only pairs that are so much alike are returned, and ``differs`` lists these
+    shingles.
 
     Only the texts that occur in pairs are read into sets, but for a few whose ids fall into the
     same bucket as one that does.
@@ -198,12 +199,13 @@ def distances(docs: DataFrame, pairs: DataFrame, size: int, listed: bool = False
         return docs.select("id", "text", place.alias("place")).mapInArrow(read, "id long, shingles array<long>")
 
     left, right = sets("a").toDF("a", "x"), sets("b").toDF("b", "y")
-    shared = F.array_intersect("x", "y")
-    apart = F.array_except(F.array_union("x", "y"), shared) if listed else F.size("x") + F.size("y") - 2 * F.size(shared)
-    return stored(
-        pairs.join(left, "a").join(right, "b").select("a", "b", apart.alias("apart")).distinct(),
-        "distances",
-    )
+    shared, total = F.array_intersect("x", "y"), F.size("x") + F.size("y")
+    met = pairs.join(left, "a").join(right, "b").withColumn("apart", total - 2 * F.size(shared))
+    columns = ["a", "b", "apart"]
+    if close is not None:
+        met = met.where(close.linked(F.col("apart"), total))
+        columns.append(F.array_except(F.array_union("x", "y"), shared).alias("differs"))
+    return stored(met.select(*columns).dropDuplicates(["a", "b"]), "distances")
 
 
 def _reachable(entries: DataFrame, like: Likeness) -> DataFrame:
@@ -270,16 +272,14 @@ def similar_groups(
         (F.col("id") != F.col("first.id")) & loose.near_size(F.col("n"), F.col("first.n"))
     )
     sizes = distinct.select("id", "n")
-    close = stored(
-        _linked(distances(docs, near.select(F.col("id").alias("a"), F.col("first.id").alias("b")), words), sizes, loose), "close-sets"
-    )
+    close = distances(docs, near.select(F.col("id").alias("a"), F.col("first.id").alias("b")), words, close=loose)
     led = _linked(close, sizes, like)
 
-    def nearest(pairs: DataFrame, name: str) -> DataFrame:
-        first = pairs.groupBy(F.col("a").alias("id")).agg(F.min(F.struct(F.col("b").alias(name), "apart")).alias("m"))
+    def nearest(pairs: DataFrame, name: str, *more: str) -> DataFrame:
+        first = pairs.groupBy(F.col("a").alias("id")).agg(F.min(F.struct(F.col("b").alias(name), "apart", *more)).alias("m"))
         return stored(first.select("id", "m.*"), name)
 
-    leaders, camps = nearest(led, "leader"), nearest(close, "camp")
+    leaders, camps = nearest(led, "leader"), nearest(close, "camp", "differs")
 
     entries = (
         distinct.join(camps, "id", "left")
@@ -289,7 +289,7 @@ def similar_groups(
     derived = stored(_derive(docs, found, leaders, like), "derived")
     exact = distances(docs, derived.where("NOT sure").select(F.col("x").alias("a"), F.col("y").alias("b")), words)
     across = stored(derived.where("sure").select(F.col("x").alias("a"), F.col("y").alias("b")).union(_linked(exact, sizes, like).select("a", "b")), "links-across")
-    within = stored(_links_within(docs, camps, sizes, like), "links-within")
+    within = stored(_links_within(camps, sizes, like), "links-within")
     links = led.select("a", "b").union(across).union(within.where("joined IS NOT NULL").select("class", "joined"))
     groups = components(links)
     resolved = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -308,7 +308,7 @@ def similar_groups(
     )
 
 
-def _links_within(docs: DataFrame, camps: DataFrame, sizes: DataFrame, like: Likeness) -> DataFrame:
+def _links_within(camps: DataFrame, sizes: DataFrame, like: Likeness) -> DataFrame:
     """Links between sets (``class``) of one camp: counts ``n_links``, to be summed, and ``joined``.
 
     ``joined`` is NULL or a set in the same group of linked sets; these pairs connect all such groups.
@@ -321,8 +321,9 @@ def _links_within(docs: DataFrame, camps: DataFrame, sizes: DataFrame, like: Lik
     more, less = like.whole + like.part, like.whole - like.part
     alone = camps.select(F.col("camp").alias("id")).distinct().join(camps, "id", "left_anti")
     members = stored(
-        camps.select("id", "camp", "apart").union(alone.select("id", "id", F.lit(0))).join(sizes, "id")
-        .select("id", "camp", (more * F.col("apart") - less * F.col("n")).cast("long").alias("weight")),
+        camps.select("id", "camp", "apart", "differs")
+        .union(alone.select("id", "id", F.lit(0), F.array().cast("array<long>"))).join(sizes, "id")
+        .select("id", "camp", (more * F.col("apart") - less * F.col("n")).cast("long").alias("weight"), "differs"),
         "members",
     )
     tally = members.groupBy("camp", "weight").agg(F.count("*").alias("sets"))
@@ -336,23 +337,21 @@ def _links_within(docs: DataFrame, camps: DataFrame, sizes: DataFrame, like: Lik
         F.col("id").alias("class"), (F.col("sets") - itself).alias("n_links"), F.col("lightest.id").alias("joined")
     )
 
-    heavy = members.join(lightest, "camp").where("weight + most > 0").select("id", "camp", "weight")
+    heavy = members.join(lightest, "camp").where("weight + most > 0").select("id", "camp", "weight", "differs")
     blocks = heavy.groupBy("camp").agg(F.count("*").alias("sets")).where("sets > 1").select(
         "camp", F.ceil(F.col("sets") / BLOCK_MEMBERS).alias("blocks")
     )
-    heavy = stored(heavy.join(blocks, "camp").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")), "heavy-members")
-    differences = distances(docs, heavy.select(F.col("id").alias("a"), F.col("camp").alias("b")), like.words, listed=True)
     met = (
-        heavy.join(differences.select(F.col("a").alias("id"), "apart"), "id")
+        heavy.join(blocks, "camp").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("id", "weight", "apart", "block", "camp", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("id", "weight", "differs", "block", "camp", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
 
     def compare(rows: pa.Table) -> pa.Table:
         block, weight, ids = (rows[name].to_numpy() for name in ("block", "weight", "id"))
-        apart = pa.concat_arrays(rows["apart"].chunks)
-        row = np.repeat(np.arange(len(rows)), pc.list_value_length(apart).to_numpy())
-        _, column, held = np.unique(apart.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        differs = pa.concat_arrays(rows["differs"].chunks)
+        row = np.repeat(np.arange(len(rows)), pc.list_value_length(differs).to_numpy())
+        _, column, held = np.unique(differs.flatten().to_numpy(), return_inverse=True, return_counts=True)
         # Shingles of a single set are in no pair.
         row, column = row[held[column] > 1], (np.cumsum(held > 1) - 1)[column[held[column] > 1]]
         one, other = (np.flatnonzero(block == rows[side][0].as_py()) for side in ("low", "high"))
