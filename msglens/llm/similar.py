@@ -171,11 +171,12 @@ def _describe(common: Callable[[], np.ndarray], like: Likeness) -> Callable:
     return describe
 
 
-def distances(docs: DataFrame, pairs: DataFrame, size: int, close: Likeness | None = None) -> DataFrame:
+def distances(docs: DataFrame, pairs: DataFrame, size: int, close: Likeness | None = None, share: int = 1) -> DataFrame:
     """``pairs`` (``a``, ``b``) with ``apart``, the number of shingles that only one of them has.
 
     With ``close``, only pairs that are so much alike are returned, and ``differs`` lists these
-    shingles.
+    shingles. With ``share``, only shingles of one in so many hashes are compared: ``apart`` is then a
+    lower bound for a fraction of the data.
 
     Only the texts that occur in pairs are read into sets, but for a few whose ids fall into the
     same bucket as one that does.
@@ -193,7 +194,7 @@ def distances(docs: DataFrame, pairs: DataFrame, size: int, close: Likeness | No
             for batch in batches:
                 rows = batch.filter(pa.array(needed.value[batch.column("place").to_numpy()]))
                 for part in text_slices(rows, "text"):
-                    found = [s.view(np.int64) for s in shingle_sets(part.column("text"), size)]
+                    found = [s[s <= np.uint64((2**64 - 1) // share)].view(np.int64) for s in shingle_sets(part.column("text"), size)]
                     yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.list_(pa.int64()))], names=["id", "shingles"])
 
         return docs.select("id", "text", place.alias("place")).mapInArrow(read, "id long, shingles array<long>")
@@ -409,10 +410,15 @@ def _derive(docs: DataFrame, found: DataFrame, leaders: DataFrame, like: Likenes
         .withColumn("slack", F.coalesce("dx", F.lit(0)) + F.coalesce("dy", F.lit(0)))
     )
     pairs = placed.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
-    measured = distances(docs, pairs.where("a != b"), like.words)
-    near, sizes = F.coalesce("apart", F.lit(0)), F.col("nx") + F.col("ny")
-    return (
-        pairs.join(measured, ["a", "b"], "left")
-        .where(like.linked(near - F.col("slack"), sizes))
-        .select("x", "y", like.linked(near + F.col("slack"), sizes).alias("sure"))
-    )
+    sizes = F.col("nx") + F.col("ny")
+
+    def possible(pairs: DataFrame, measured: DataFrame) -> DataFrame:
+        """The pairs whose leaders' ``apart`` leaves room for a link."""
+        met = pairs.join(measured, ["a", "b"], "left").withColumn("near", F.coalesce("apart", F.lit(0))).drop("apart")
+        return met.where(like.linked(F.col("near") - F.col("slack"), sizes))
+
+    # Most pairs only share a passage, which an eighth of their shingles shows.
+    rough = distances(docs, pairs.where("a != b"), like.words, share=8)
+    left = stored(possible(pairs, rough).drop("near"), "possible-links")
+    exact = distances(docs, left.where("a != b"), like.words)
+    return possible(left, exact).select("x", "y", like.linked(F.col("near") + F.col("slack"), sizes).alias("sure"))

@@ -329,7 +329,7 @@ def test_random_changes_to_one_text_are_not_compared_pair_by_pair(spark, monkeyp
 
     monkeypatch.setattr(similar, "distances", counted)
     found = {r.doc_id: r for r in similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert sum(asked) < 10 * len(rows)
+    assert sum(asked) < 12 * len(rows)
     sets = {k: {tuple(words[i : i + 3]) for i in range(len(words) - 2)} for k, words in ((k, t.split()) for k, t in rows)}
     degree = {k: sum(100 * len(s & o) >= 90 * len(s | o) for j, o in sets.items() if j != k) for k, s in sets.items()}
     assert {k: r.n_links for k, r in found.items()} == degree
