@@ -103,13 +103,18 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 
 
 def _best(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, rough: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` nearest of a block; ``rough`` products choose whom to rank exactly."""
+    """The ``k`` nearest of a block whose equal ids lie together; an id counts once, by its best row.
+
+    ``rough`` products choose whom to rank exactly.
+    """
     rough = np.where(ids == own, -np.inf, rough)
-    limit = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
+    once = np.maximum.reduceat(rough, np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]))
+    limit = np.partition(once, -k)[-k] if len(once) > k else -np.inf
     near = np.flatnonzero((rough >= limit - 1e-9 * (1 + abs(limit))) & (rough > -np.inf)) if limit > -np.inf else np.flatnonzero(rough > -np.inf)
     scores = (vectors[near] * query).sum(axis=1)  # the same sum for equal vectors, whatever the block
-    order = np.lexsort((ids[near], -scores))[:k]
-    return ids[near][order], scores[order]
+    order = np.lexsort((ids[near], -scores))
+    first = np.sort(np.unique(ids[near][order], return_index=True)[1])[:k]
+    return ids[near][order][first], scores[order][first]
 
 
 def nearest(
@@ -171,6 +176,8 @@ def nearest(
             for asking, filed_here in zip(batch.column("queries"), batch.column("vectors"), strict=True):
                 query_ids, ids = (x.values.field("id").to_numpy() for x in (asking, filed_here))
                 query_vectors, vectors = (_matrix(x.values.field("v")) for x in (asking, filed_here))
+                by_id = np.argsort(ids, kind="stable")
+                ids, vectors = ids[by_id], vectors[by_id]
                 rough = query_vectors @ vectors.T
                 found = [_best(q, own, ids, vectors, row, k) for q, own, row in zip(query_vectors, query_ids, rough, strict=True)]
                 yield pa.RecordBatch.from_arrays(

@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 
 #: Long texts compress by their own repetitions; short blocks keep the dictionaries in play.
 BLOCK_BYTES = 512
-#: Bytes at the start of a labelled text that may go into a dictionary (scores read whole texts).
-EXCERPT_BYTES = 4000
 LEVEL = 3
 
 
@@ -50,7 +48,7 @@ class Scorer:
         data = (text or "").encode()
         if not data or not self._compressors:
             return 0.0, 0.0, 1.0
-        blocks = [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
+        blocks = _blocks(data)
         good, bad = (sum(len(c.compress(b)) for b in blocks) for c in self._compressors)
         return (bad - good) / (bad + good), math.log((bad + good) / (2 * len(data))), 1.0
 
@@ -60,6 +58,10 @@ class Scorer:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
+def _blocks(data: bytes) -> list[bytes]:
+    return [data[at : at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
+
+
 def _compressor(content: bytes) -> zstd.ZstdCompressor:
     dictionary = zstd.ZstdCompressionDict(content)
     dictionary.precompute_compress(level=LEVEL)
@@ -67,15 +69,15 @@ def _compressor(content: bytes) -> zstd.ZstdCompressor:
 
 
 def _dictionary(texts: list[str], size: int) -> bytes:
-    samples = [t.encode()[:EXCERPT_BYTES] for t in texts if t]
+    blocks = [block for t in texts if t for block in _blocks(t.encode())]
     try:
-        return zstd.train_dictionary(size, samples).as_bytes()
-    except zstd.ZstdError:  # too little text to train on: the texts themselves serve
-        return b"\n".join(samples)[:size]
+        return zstd.train_dictionary(size, blocks).as_bytes()
+    except zstd.ZstdError:  # too little text to train on: its different blocks themselves serve
+        return b"".join(dict.fromkeys(blocks))
 
 
 def fit(good: list[str], bad: list[str], good_share: float = 0.5, dictionary_bytes: int = 1 << 17) -> QualityModel:
-    """Train both dictionaries on every other text and fit the curve on the rest.
+    """Train both dictionaries on the whole of every other text and fit the curve on the rest.
 
     ``good_share`` is the share of good texts where the scores will be used; it corrects for
     samples that hold good and bad texts in other proportions.

@@ -112,7 +112,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 contiguous shards of nearly equal size."""
     placed = sharding.balance(_table(spark, data_dir, "documents"), shards=24)
     return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "split"
     )
 
 

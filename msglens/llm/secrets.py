@@ -12,6 +12,7 @@ Repeated rows are searched like any others and don't add owners. Spans count cod
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
 
@@ -133,8 +134,15 @@ def _mask(texts: pa.Array, secrets: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def mask_live(docs: DataFrame, secrets: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with each live value in ``secrets`` (one row per ``key``) replaced by a marker."""
-    live = secrets.where(F.exists("secrets", lambda s: s["live"])).select(F.col(key).alias("_key"), F.col("secrets").alias("_secrets"))
+def mask_live(docs: DataFrame, secrets: DataFrame, keys: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
+    """``docs`` with each live value in ``secrets`` replaced by a marker.
+
+    Rows meet by equal ``keys``, nulls included. Rows of ``docs`` with the same keys must have the
+    same text; add a hash of it where ids may repeat or be missing.
+    """
+    named = [F.col(key).alias(f"_key{i}") for i, key in enumerate(keys)]
+    live = secrets.where(F.exists("secrets", lambda s: s["live"])).select(*named, F.col("secrets").alias("_secrets"))
+    live = live.dropDuplicates([f"_key{i}" for i in range(len(keys))])
+    same = functools.reduce(Column.__and__, [docs[key].eqNullSafe(live[f"_key{i}"]) for i, key in enumerate(keys)])
     masked = F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(_mask(F.col(text), F.col("_secrets")))
-    return docs.join(live, docs[key] == live["_key"], "left").withColumn(text, masked).select(*docs.columns)
+    return docs.join(live, same, "left").withColumn(text, masked).select(*docs.columns)
