@@ -45,18 +45,25 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace live-looking credentials in the texts; copied examples and all documents stay."""
-    found = secrets.find_secrets(docs, ["doc_id"], owner=F.col("source"), repository=F.col("doc_id"))
-    masked = secrets.mask_live(docs, found)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    marked = docs.withColumn("_text_hash", F.xxhash64("text"))
+    keys = ("doc_id", "_text_hash")
+    found = secrets.find_secrets(marked, list(keys), owner=F.col("source"), repository=F.col("doc_id"))
+    masked = secrets.mask_live(marked, found, keys)
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring the sources to their target weights: each document as often as the mix takes it.
 
-    A document of which the mix takes less than half goes.
+    A document of which the mix takes less than half goes. Rows with the same id and text stay
+    equally often, as often as the mix takes them on average.
     """
-    taken = mixing.mix(docs, ["doc_id"]).where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    mixed = docs.join(taken.where("_times > 0"), "doc_id")
+    marked = docs.withColumn("_text_hash", F.xxhash64("text"))
+    taken = mixing.mix(marked, ["doc_id", "_text_hash"]).where("size > 0").groupBy("doc_id", "_text_hash").agg(
+        F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("_times")
+    )
+    times = taken.where("_times > 0").select(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash"), "_times")
+    mixed = marked.join(times, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
 
 
