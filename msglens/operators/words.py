@@ -12,6 +12,8 @@ stays a hash aggregate (a ``min`` over a struct would force a sort aggregate).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -157,19 +159,28 @@ def windowed_top_words(records: DataFrame, k: int = 5, size: str = WINDOW_SIZE)
     return ranked.select("topic", "window_start", "window_end", "rank", "word", "word_count")
 
 
-def heavy_hitters(records: DataFrame, support: float = 0.001) -> DataFrame:
-    """Words whose share of a topic's clean tokens is at least ``support``.
+def frequent_words(words: DataFrame, group: list[str], support: float) -> DataFrame:
+    """Words that hold at least ``support`` of their group's ``word`` rows, from one sketch per group.
 
-    Counts are exact: partial aggregation before the shuffle already bounds what crosses the
-    network to one row per task and distinct word, and exact counts satisfy any error bound.
+    Tasks count in sketches of a fixed size, which are then merged, so neither memory nor shuffle
+    grows with the vocabulary. ``est_count`` is never too low, and too high by less than half of
+    ``support`` of the group's rows. Hence no frequent word is missed, and every word returned
+    holds more than half of ``support``.
     """
-    counts = clean_word_count(records)
-    totals = counts.groupBy("topic").agg(F.sum("word_count").alias("_n"))
-    return (
-        counts.join(totals, "topic")
-        .where(F.col("word_count") >= F.lit(support) * F.col("_n"))
-        .select("topic", "word", F.col("word_count").alias("est_count"))
+    # A sketch with n places is off by at most 3.5 / n of its rows, and tracks three quarters of n words.
+    places = 1 << math.ceil(math.log2(7 / support))
+    most = min(math.ceil(2 / support), places * 3 // 4)
+    sketched = words.groupBy(*group).agg(
+        F.expr(f"approx_top_k(word, {most}, {places * 3 // 4})").alias("_found"), F.count("*").alias("_n")
     )
+    return sketched.select(*group, "_n", F.inline("_found").alias("word", "est_count")).where(
+        F.col("est_count") >= F.lit(support) * F.col("_n")
+    ).drop("_n")
+
+
+def heavy_hitters(records: DataFrame, support: float = 0.001) -> DataFrame:
+    """Clean words that hold at least ``support`` of a topic's tokens; see :func:`frequent_words`."""
+    return frequent_words(clean_words(records, ["topic"]), ["topic"], support)
 
 
 def vocabulary_size(records: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -86,7 +86,7 @@ def inspect_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_timed_summary(spark: SparkSession, data_dir: str, seconds: float = 60.0) -> DataFrame:
-    """Read the log for at most ``seconds``, stop, and summarise what was read per topic."""
+    """Follow the log for ``seconds``, stop, and summarise what was read per topic."""
     return consumer_jobs.timed_summary_job(spark, _stream(spark, data_dir), job_dir(spark, "stream_timed_summary"), seconds)
 
 

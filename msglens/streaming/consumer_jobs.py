@@ -155,21 +155,26 @@ def summarise(counted: DataFrame, k: int = 10) -> DataFrame:
 
 
 def timed_summary_job(spark: SparkSession, records: DataFrame, work_dir: str, seconds: float = 60.0) -> DataFrame:
-    """Read for at most ``seconds`` of wall-clock time, stop, and summarise what was read.
+    """Follow the live log for ``seconds`` of wall-clock time, stop, and summarise what was read.
 
-    The reader stops at the deadline, or earlier when the available input is drained; the
-    summary covers exactly the batches its sink committed, so an interrupted run reports too.
+    Records that arrive meanwhile are read as well. An interrupt (Ctrl+C) ends the run early. The
+    summary then covers exactly the batches that the sink committed, as it does at the deadline.
     """
     use_rocksdb(spark)
     o = Outputs(work_dir)
     counted = rec.classified(records).where(F.col("counted")).select(*rec.RECORD_KEY, "status", "message")
-    q = start_append(counted, o.out("read"), o.checkpoint("read"), available_now=True)
     deadline = time.monotonic() + seconds
+    q = start_append(counted, o.out("read"), o.checkpoint("read"), available_now=False)
     try:
-        q.awaitTermination(max(0.0, deadline - time.monotonic()))
+        # Sleeping here, not in the JVM, leaves the session usable after an interrupt.
+        while q.isActive and (left := deadline - time.monotonic()) > 0:
+            time.sleep(min(left, 0.5))
+        if not q.isActive and q.exception() is not None:
+            raise q.exception()
+    except KeyboardInterrupt:
+        pass  # the run ends here, and its summary follows
     finally:
-        if q.isActive:
-            q.stop()
+        q.stop()
     return summarise(read_output(spark, o.out("read"), COUNTED_SCHEMA))
 
 
@@ -186,10 +191,13 @@ def resume_job(
     o = Outputs(work_dir)
     delivered = rec.distinct_records(records).withColumn("run_no", F.lit(run_no))
     q = start_append(delivered, o.out("delivered"), o.checkpoint("delivered"), available_now=True)
+    first = None
     try:
         while q.isActive:
-            if max_batches is not None and len(q.recentProgress) >= max_batches:
-                break
+            if max_batches is not None and (progress := q.recentProgress):
+                first = progress[0]["batchId"] if first is None else first
+                if progress[-1]["batchId"] - first + 1 >= max_batches:
+                    break
             q.awaitTermination(0.1)
     finally:
         q.stop()

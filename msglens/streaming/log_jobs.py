@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from msglens.functions.payload import with_payload_status
 from msglens.functions.text import clean_tokens, message_length
 from msglens.operators import records as rec
-from msglens.operators.words import WINDOW_SIZE, arrival_position, explode_space_words, with_window
+from msglens.operators.words import WINDOW_SIZE, arrival_position, explode_space_words, frequent_words, with_window
 from msglens.streaming.runner import (
     drain,
     latest_per_key,
@@ -315,9 +315,6 @@ APPROX_SCHEMA = T.StructType(
         T.StructField("est_count", T.LongType()),
     ]
 )
-ARRIVALS_SCHEMA = T.StructType(
-    [*QUARANTINE_SCHEMA.fields[:4], T.StructField("typed", T.BooleanType()), T.StructField("batch", T.LongType())]
-)
 
 
 def top_words_complete_job(
@@ -357,62 +354,45 @@ def approx_top_words_job(
     spark: SparkSession, records: DataFrame, work_dir: str, support: float = 0.01,
     delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE, available_now: bool = True,
 ) -> DataFrame:
-    """Heavy-hitter clean words per topic and closed window, with state bounded by the watermark.
+    """Heavy-hitter clean words per topic and closed window, emitted once.
 
-    The windowed counts are emitted once per closed window, all words of a window in the same
-    micro-batch, so each batch can compare a word's count with its window's token total.
+    The state holds one sketch of fixed size per topic and open window, whatever the vocabulary.
     """
     use_rocksdb(spark)
     o = Outputs(work_dir)
     ok = with_payload_status(windowed_records(records, delay, size)).where(F.col("status") == "ok")
     words = ok.select("topic", "window", F.explode(clean_tokens(F.col("message"))).alias("word"))
-    counts = words.groupBy("topic", "window", "word").agg(F.count("*").alias("n"))
-    out = o.out("heavy")
-
-    def keep_heavy(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        totals = batch.groupBy("topic", "window").agg(F.sum("n").alias("_total"))
-        heavy = batch.join(totals, ["topic", "window"]).where(F.col("n") >= F.lit(support) * F.col("_total"))
-        heavy.select(
-            "topic", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word",
-            F.col("n").alias("est_count"),
-        ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        batch.unpersist()
-
-    q = counts.writeStream.outputMode("append").foreachBatch(keep_heavy).option("checkpointLocation", o.checkpoint("heavy"))
-    q = (q.trigger(availableNow=True) if available_now else q).start()
+    heavy = frequent_words(words, ["topic", "window"], support).select(
+        "topic", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "est_count"
+    )
+    q = start_append(heavy, o.out("heavy"), o.checkpoint("heavy"), available_now)
     if available_now:
         drain(q)
-    return read_output(spark, out, APPROX_SCHEMA)
+    return read_output(spark, o.out("heavy"), APPROX_SCHEMA)
 
 
 def late_data_job(
-    spark: SparkSession, records: DataFrame, work_dir: str, delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE
+    spark: SparkSession, records: DataFrame, arrivals: DataFrame, work_dir: str, delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE
 ) -> dict[str, DataFrame]:
     """Windowed statistics over an arrival schedule, and the messages dropped from them as late.
 
-    ``records`` is a stream that delivers the schedule one file per trigger, in one run. A second
-    stream notes which micro-batch brought each record. A micro-batch's late rows are those whose
-    window ended by the watermark that the batch before it worked under, which rests on the
-    newest timestamp up to two batches back.
+    ``records`` is a stream that delivers the schedule one file per trigger, in one run;
+    ``arrivals`` is the same log as a table, with the number of the micro-batch that brings each
+    record in ``batch``. A micro-batch's late rows are those whose window ended by the watermark
+    that the batch before it worked under, which rests on the newest timestamp up to two batches back.
     """
     use_rocksdb(spark)
     o = Outputs(work_dir)
-    timed = with_payload_status(records.select(*rec.RECORD_COLUMNS).where(F.col("timestamp").isNotNull()))
-    typed = F.col("status").isin(*rec.OBJECT_STATUSES)
-    arrivals = timed.select(*rec.RECORD_KEY, "timestamp", typed.alias("typed"))
-    drain(
-        start_append(windowed_stats_stream(records, delay, size), o.out("stats"), o.checkpoint("stats"), True),
-        start_batches(arrivals, o.out("arrivals"), o.checkpoint("arrivals"), "append", True),
-    )
-    seen = read_output(spark, o.out("arrivals"), ARRIVALS_SCHEMA)
+    drain(start_append(windowed_stats_stream(records, delay, size), o.out("stats"), o.checkpoint("stats"), True))
+    timed = arrivals.where(F.col("timestamp").isNotNull())
     # One row per micro-batch.
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -2)
-    watermarks = seen.groupBy("batch").agg(F.max("timestamp").alias("_newest")).select(
+    earlier = Window.orderBy("batch").rangeBetween(Window.unboundedPreceding, -2)
+    watermarks = timed.groupBy("batch").agg(F.max("timestamp").alias("_newest")).select(
         "batch", (F.max("_newest").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark")
     )
     # A copy that comes late of a record that came in time is no loss.
-    first = seen.where("typed").groupBy(*rec.RECORD_KEY, "timestamp").agg(F.min("batch").alias("batch"))
+    typed = with_payload_status(timed.select(*rec.RECORD_COLUMNS, "batch")).where(F.col("status").isin(*rec.OBJECT_STATUSES))
+    first = typed.groupBy(*rec.RECORD_KEY, "timestamp").agg(F.min("batch").alias("batch"))
     late = with_window(first, "timestamp", size).join(watermarks, "batch").where(F.col("window_end") <= F.col("watermark"))
     return {"stats": read_output(spark, o.out("stats"), WINDOWED_STATS_SCHEMA), "late": late}
 

@@ -295,7 +295,8 @@ def test_messages_dropped_as_late_are_reported(spark):
         for i, rows in enumerate(parts):
             spark.createDataFrame(rows, RECORDS).coalesce(1).write.parquet(f"{work}/log/records.parquet/part={i}")
         stream = stream_table(spark, f"{work}/log", "records", files_per_trigger=1)
-        out = log_jobs.late_data_job(spark, stream, f"{work}/job")
+        arrivals = spark.read.parquet(f"{work}/log/records.parquet").withColumnRenamed("part", "batch")
+        out = log_jobs.late_data_job(spark, stream, arrivals, f"{work}/job")
         late = log_jobs.late_messages(out["late"], out["stats"]).select("offset", "watermark", "message_count").collect()
         published = {r["window_start"].minute: r["message_count"] for r in out["stats"].collect()}
     assert sorted(r["offset"] for r in late) == list(range(10, 20))

@@ -25,8 +25,8 @@ def test_inspect_job(spark, data_dir):
     assert got == sorted(plain_rows(q.inspect_records(spark, data_dir)), key=str)
 
 
-def test_stream_timed_summary_drained(spark, data_dir):
-    got = sorted(plain_rows(sq.stream_timed_summary(spark, data_dir, 120)))
+def test_stream_timed_summary_of_the_whole_log(spark, data_dir):
+    got = sorted(plain_rows(sq.stream_timed_summary(spark, data_dir, 25)))
     assert got == sorted(plain_rows(q.run_summary(spark, data_dir)))
 
 
