@@ -46,9 +46,9 @@ class PieceIds:
         if 2 * self._chars > self._most_chars:
             self._known, self._older, self._chars = {}, self._known, 0
         missing = pieces.difference(self._known)
-        again = missing.intersection(self._older)
-        self._known.update({piece: self._older[piece] for piece in again})
-        if new := list(missing - again):
+        again = {piece: self._older[piece] for piece in missing if piece in self._older}
+        self._known.update(again)
+        if new := list(missing.difference(again)):
             self._known.update(zip(new, self._encode(new), strict=True))
         self._chars += sum(map(len, missing))
 

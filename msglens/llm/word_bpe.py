@@ -70,27 +70,26 @@ class WordBpe:
         ids = [self._inner[b] for b in word[:-1]] + [self._last[word[-1]]]
         after = [*range(1, len(ids)), -1]
         before = [*range(-1, len(ids) - 1)]
-        queue: list[tuple[int, int, int, int, int]] = []
-
-        def offer(left: int, right: int) -> None:
-            known = self._merges.get((ids[left], ids[right]))
-            if known:
-                heapq.heappush(queue, (known[0], left, ids[left], ids[right], known[1]))
-
-        for left in range(len(ids) - 1):
-            offer(left, left + 1)
+        merge = self._merges.get
+        queue = [(*known, left, pair) for left, pair in enumerate(zip(ids, ids[1:])) if (known := merge(pair))]
+        heapq.heapify(queue)
         while queue:
-            _, left, first, second, merged = heapq.heappop(queue)
+            _, merged, left, pair = heapq.heappop(queue)
             right = after[left]
-            if ids[left] != first or right < 0 or ids[right] != second:
+            if right < 0 or (ids[left], ids[right]) != pair:
                 continue  # stale: one of the two symbols has been merged since
             ids[left], ids[right] = merged, -1
-            after[left] = after[right]
-            if after[right] >= 0:
-                before[after[right]] = left
-                offer(left, after[right])
-            if before[left] >= 0:
-                offer(before[left], left)
+            following, preceding = after[right], before[left]
+            after[left] = following
+            if following >= 0:
+                before[following] = left
+                pair = (merged, ids[following])
+                if known := merge(pair):
+                    heapq.heappush(queue, (*known, left, pair))
+            if preceding >= 0:
+                pair = (ids[preceding], merged)
+                if known := merge(pair):
+                    heapq.heappush(queue, (*known, preceding, pair))
         return [i for i in ids if i >= 0]
 
     def _encode_piece(self, piece: str) -> bytes:

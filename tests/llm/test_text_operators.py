@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from msglens.llm import lines, mixing, neighbours, quality, secrets, sharding, similar, token_files, warc, word_bpe
+from msglens.llm.pieces import PieceIds
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, ids string, score string, n string, token string"
@@ -334,3 +335,19 @@ def test_random_changes_to_one_text_are_not_compared_pair_by_pair(spark, monkeyp
     degree = {k: sum(100 * len(s & o) >= 90 * len(s | o) for j, o in sets.items() if j != k) for k, s in sets.items()}
     assert {k: r.n_links for k, r in found.items()} == degree
     assert degree[1001] > 100 and found[1000].component_id == found[7].component_id
+
+
+def test_known_pieces_are_looked_up_one_by_one():
+    """A text costs the pieces it holds, however many are remembered from earlier texts."""
+
+    class Remembered(dict):
+        def __iter__(self):
+            raise AssertionError("went through all remembered pieces")
+
+    asked = []
+    pieces = PieceIds(lambda new: asked.extend(new) or [p.encode() for p in new], most_chars=4)
+    assert pieces.join(["ab", "cd"]) == pieces.join(["ab"]) + pieces.join(["cd"])
+    pieces.learn({"ef"})
+    pieces._older = Remembered(pieces._older)
+    assert pieces.join(["ab", "gh"]) == b"abgh"
+    assert sorted(asked) == ["ab", "cd", "ef", "gh"]
