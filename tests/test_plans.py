@@ -60,7 +60,7 @@ def test_lengths_are_shuffled_without_payloads(spark, data_root, job):
 
 
 @pytest.mark.parametrize("job", [
-    log_queries.running_word_count, log_queries.running_top_words,
+    log_queries.running_word_count, log_queries.running_top_words, log_queries.windowed_top_words,
 ], ids=lambda j: j.__name__)
 def test_messages_are_shuffled_before_they_are_split_into_words(spark, data_root, job):
     above, _, below = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString().partition("Generate")
