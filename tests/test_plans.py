@@ -66,3 +66,7 @@ def test_messages_are_shuffled_before_they_are_split_into_words(spark, data_root
     above, _, below = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString().partition("Generate")
     assert "Exchange" not in above
     assert "Exchange" in below
+
+
+def test_trending_words_read_one_count(spark, data_root):
+    assert "parse_json" not in _final_plan(log_queries.trending_words(spark, f"{data_root}/sf0.001"))
