@@ -17,7 +17,7 @@ from msglens.session import written as stored
 __all__ = ["open_store", "stored", "text_slices"]
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cut ``batch`` into runs of rows whose texts hold about ``limit`` bytes, one row at least.
 
     Vectorised text scans need several bytes of memory per character; this bounds them

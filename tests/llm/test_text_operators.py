@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from msglens.llm import lines, mixing, neighbours, quality, secrets, sharding, similar, token_files, warc, word_bpe
 from msglens.llm.pieces import PieceIds
+from msglens.llm.tables import text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, ids string, score string, n string, token string"
@@ -351,3 +352,8 @@ def test_known_pieces_are_looked_up_one_by_one():
     pieces._older = Remembered(pieces._older)
     assert pieces.join(["ab", "gh"]) == b"abgh"
     assert sorted(asked) == ["ab", "cd", "ef", "gh"]
+
+
+def test_long_texts_are_scanned_one_megabyte_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 600_000] * 3})
+    assert [rows.num_rows for rows in text_slices(batch, "text")] == [1, 1, 1]
