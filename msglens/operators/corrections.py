@@ -16,11 +16,9 @@ from msglens.functions.text import message_length
 from msglens.operators.lateness import late_records
 from msglens.operators.records import RECORD_KEY, typed_messages
 from msglens.operators.stats import windowed_stats_of
-from msglens.operators.words import explode_space_words, with_window
+from msglens.operators.words import WINDOW, window_words, with_window
 from msglens.session import written
 
-WINDOW = ["topic", "window_start", "window_end"]
-
 
 def timed_messages(records: DataFrame) -> DataFrame:
     """Every typed message with a time, its window, and whether it came too ``late`` for it."""
@@ -29,11 +27,6 @@ def timed_messages(records: DataFrame) -> DataFrame:
     return with_window(timed, "event_time").select(*WINDOW, "message", F.coalesce("late", F.lit(False)).alias("late"))
 
 
-def window_words(messages: DataFrame) -> DataFrame:
-    """Word counts per window of ``messages``."""
-    return explode_space_words(messages, WINDOW).groupBy(*WINDOW, "word").agg(F.count("*").alias("word_count"))
-
-
 def publish(messages: DataFrame, stats_path: str, words_path: str) -> None:
     """Write both tables as a watermarked job emits them: without the late messages."""
     on_time = messages.where("NOT late")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import functions as F
 
 from conftest import plain_rows
 from msglens.plans import log_queries as q
 from msglens.plans import stream_queries as sq
-from msglens.sources.tables import read_table
+from msglens.sources.tables import RECORDS, read_table, stream_table
+from msglens.streaming import log_jobs
 
 
 def _closed(spark, data_dir, df):
@@ -37,3 +41,17 @@ def test_echo_and_quarantine(spark, data_dir):
     assert sorted(plain_rows(sq.echo_job(spark, data_dir)), key=str) == sorted(plain_rows(q.echo_messages(spark, data_dir)), key=str)
     got = sorted(plain_rows(sq.stream_quarantine(spark, data_dir)), key=str)
     assert got == sorted(plain_rows(q.quarantine_records(spark, data_dir)), key=str)
+
+
+def test_an_open_window_keeps_one_row_of_state_whatever_its_words(spark, tmp_path):
+    def record(offset, second, message):
+        return ("t", 0, offset, dt.datetime(2024, 3, 1, 0, second // 60, second % 60), None, json.dumps({"message": message}).encode())
+
+    # Made up: the first minute closes, the second stays open with forty different words; one record comes twice.
+    rows = [record(0, 10, "a b a"), record(0, 10, "a b a"), record(1, 20, "b"), record(2, 70, " ".join(f"w{i}" for i in range(40)))]
+    spark.createDataFrame(rows, RECORDS).write.parquet(f"{tmp_path}/log/records.parquet")
+    out = log_jobs.windowed_words_job(spark, stream_table(spark, f"{tmp_path}/log", "records"), f"{tmp_path}/job")
+    assert sorted((r["word"], r["word_count"]) for r in out.collect()) == [("a", 2), ("b", 2)]
+    state = f"{tmp_path}/job/checkpoints/words"
+    operators = [r["operatorId"] for r in spark.read.format("state-metadata").load(state).select("operatorId").distinct().collect()]
+    assert sum(spark.read.format("statestore").option("operatorId", o).load(state).count() for o in operators) == 1
