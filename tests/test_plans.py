@@ -70,3 +70,9 @@ def test_messages_are_shuffled_before_they_are_split_into_words(spark, data_root
 
 def test_trending_words_read_one_count(spark, data_root):
     assert "parse_json" not in _final_plan(log_queries.trending_words(spark, f"{data_root}/sf0.001"))
+
+
+def test_summary_measures_a_message_once_not_once_per_word(spark, data_root):
+    plan = log_queries.run_summary(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    per_word = plan[:plan.index("Generate posexplode")]
+    assert "length(" not in per_word and "1000000000000000" not in per_word
