@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from msglens.operators.placing import placed_for_words
 from msglens.plans import consumer_queries, event_queries, log_queries, request_queries
 
 JOBS = [
@@ -76,3 +77,9 @@ def test_summary_measures_a_message_once_not_once_per_word(spark, data_root):
     plan = log_queries.run_summary(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     per_word = plan[:plan.index("Generate posexplode")]
     assert "length(" not in per_word and "1000000000000000" not in per_word
+
+
+def test_tasks_that_split_messages_grow_in_number_not_in_size(spark, monkeypatch):
+    messages = spark.range(100).selectExpr("id", "repeat('a ', 50) AS message")
+    monkeypatch.setattr("msglens.operators.placing.TASK_CHARACTERS", 500)
+    assert placed_for_words(messages, messages, "id").rdd.getNumPartitions() == 20
