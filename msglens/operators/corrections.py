@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from msglens.functions.payload import with_payload_status
 from msglens.functions.text import message_length
 from msglens.operators.lateness import late_records
-from msglens.operators.records import RECORD_KEY, typed_messages
+from msglens.operators.placing import placed_for_words
+from msglens.operators.records import RECORD_COLUMNS, RECORD_KEY, distinct_records, typed_of
 from msglens.operators.stats import windowed_stats_of
 from msglens.operators.words import WINDOW, window_words, with_window
 from msglens.session import written
@@ -23,17 +25,23 @@ from msglens.session import written
 def timed_messages(records: DataFrame) -> DataFrame:
     """Every typed message with a time, its window, and whether it came too ``late`` for it."""
     late = late_records(records).select(*RECORD_KEY, F.lit(True).alias("late"))
-    timed = typed_messages(records).where("event_time IS NOT NULL").join(late, RECORD_KEY, "left")
+    typed = typed_of(with_payload_status(records.select(*RECORD_COLUMNS))).where("event_time IS NOT NULL")
+    timed = distinct_records(typed, ["event_time", "message"]).join(late, RECORD_KEY, "left")
     return with_window(timed, "event_time").select(*WINDOW, "message", F.coalesce("late", F.lit(False)).alias("late"))
 
 
 def publish(messages: DataFrame, stats_path: str, words_path: str) -> None:
     """Write both tables as a watermarked job emits them: without the late messages."""
     on_time = messages.where("NOT late")
-    for table, path in ((windowed_stats_of(on_time, ["topic"]), stats_path), (window_words(on_time), words_path)):
+    for table, path in ((windowed_stats_of(on_time, ["topic"]), stats_path), (words_by_window(on_time), words_path)):
         table.withColumn("day", _day()).write.partitionBy("day").parquet(path)
 
 
+def words_by_window(messages: DataFrame) -> DataFrame:
+    """Word counts of each window, whose messages are brought together whole: far less than their words."""
+    return window_words(placed_for_words(messages, messages, *WINDOW))
+
+
 def corrections(messages: DataFrame) -> DataFrame:
     """Published and complete statistics of each window that lost late messages."""
     length, on_time = message_length(F.col("message")), ~F.col("late")
@@ -57,7 +65,7 @@ def correct(messages: DataFrame, stats_path: str, words_path: str) -> DataFrame:
     stats = report.drop("late_count", "published_count", "published_avg_length")
     wrong = report.select(*WINDOW)
     _replace(stats_path, stats, wrong)
-    _replace(words_path, window_words(messages.join(wrong, WINDOW, "left_semi")), wrong)
+    _replace(words_path, words_by_window(messages.join(wrong, WINDOW, "left_semi")), wrong)
     return report
 
 
@@ -70,6 +78,7 @@ def _replace(path: str, rows: DataFrame, windows: DataFrame) -> None:
     published = rows.sparkSession.read.parquet(path)
     days = windows.select(_day().alias("day")).distinct()
     kept = published.join(days, "day", "left_semi").join(windows, WINDOW, "left_anti")
-    # Written elsewhere first: a table can't be read and overwritten at once.
-    new = written(kept.unionByName(rows.withColumn("day", _day())), "corrected-days")
+    # In dynamic mode Spark writes the new days beside the table, and puts them in place of the old ones
+    # when all are written. So the table can be read meanwhile.
+    new = kept.unionByName(rows.withColumn("day", _day()))
     new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from msglens.operators.records import distinct_records
 from msglens.operators.running import BLOCK_ROWS, block_width, with_blocks
 
 DELAY_SECONDS = 5
@@ -25,10 +24,12 @@ def late_records(
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     keys = ("topic", "partition")
-    rows = distinct_records(records, ["timestamp"]).where(F.col("timestamp").isNotNull())
-    # One shuffle on (topic, partition, block); block maxima and the in-block window read it.
-    rows = with_blocks(rows, block_width(records, block_rows, keys)).repartition(*keys, "block")
-    block_max = rows.groupBy(*keys, "block").agg(F.max("timestamp").alias("_b_max"))
+    timed = records.select(*keys, "offset", "timestamp").where(F.col("timestamp").isNotNull())
+    placed = with_blocks(timed, block_width(records, block_rows, keys))
+    # Copies don't change a maximum, so the block maxima need no shuffled rows.
+    block_max = placed.groupBy(*keys, "block").agg(F.max("timestamp").alias("_b_max"))
+    # Copies of a record lie in the same block: one shuffle serves to drop them and for the window.
+    rows = placed.repartition(*keys, "block").distinct()
     before_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carry = block_max.select(*keys, "block", F.max("_b_max").over(before_blocks).alias("_c_max"))
     before = Window.partitionBy(*keys, "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from msglens.operators import corrections
 from msglens.operators.placing import placed_for_words
 from msglens.plans import consumer_queries, event_queries, log_queries, request_queries
 
@@ -79,6 +80,18 @@ def test_summary_measures_a_message_once_not_once_per_word(spark, data_root):
     assert "length(" not in per_word and "1000000000000000" not in per_word
 
 
+def test_words_of_corrected_windows_are_not_shuffled(spark):
+    messages = spark.createDataFrame([("notes", 0, 60, "a made-up note")], "topic string, window_start long, window_end long, message string")
+    above, _, below = corrections.words_by_window(messages)._jdf.queryExecution().executedPlan().toString().partition("Generate")
+    assert "Exchange" not in above
+    assert "Exchange" in below
+
+
+def test_late_records_are_shuffled_once_by_their_place_in_the_log(spark, data_root):
+    plan = log_queries.late_records(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(topic" in plan and ", offset" not in "".join(line for line in plan.splitlines() if "hashpartitioning" in line)
+
+
 def test_tasks_that_split_messages_grow_in_number_not_in_size(spark, monkeypatch):
     messages = spark.range(100).selectExpr("id", "repeat('a ', 50) AS message")
     monkeypatch.setattr("msglens.operators.placing.TASK_CHARACTERS", 500)
