@@ -71,6 +71,9 @@ def schedule(sources: DataFrame, block_words: int) -> DataFrame:
         .withColumn("_to", F.sum("_needed").over(share) / F.sum("_needed").over(Window.partitionBy()))
         .withColumn("_from", F.coalesce(F.lag("_to").over(Window.orderBy("number")), F.lit(0.0)))
     )
+    # Both this table and the drawn slots are read several times below. Written once, they keep their
+    # windows out of the plans that follow, which the driver would otherwise hold several times over.
+    wanted = stored(wanted, "mix-shares")
     total = wanted.agg(F.coalesce(F.sum("_needed"), F.lit(0))).first()[0]
 
     points = spark.range(total).select(F.col("id").alias("slot"), ((F.col("id") * GOLDEN) % 1).alias("_at"))
@@ -83,7 +86,7 @@ def schedule(sources: DataFrame, block_words: int) -> DataFrame:
         .where((F.col("_at") >= F.col("_from")) & (F.col("_at") < F.col("_to")))
         .select("slot", "number", F.floor(F.col("slot") / SLOT_BAND).alias("_band"))
     )
-    ranked = running_totals(drawn, ["number"], "_band", ["slot"], {"rank": F.lit(1)}).select("slot", "number", "rank")
+    ranked = stored(running_totals(drawn, ["number"], "_band", ["slot"], {"rank": F.lit(1)}).select("slot", "number", "rank"), "mix-slots")
 
     # The points miss a source's share by a few slots at most; those are added at the end.
     got = ranked.groupBy("number").agg(F.count("*").alias("_got"))

@@ -357,3 +357,9 @@ def test_known_pieces_are_looked_up_one_by_one():
 def test_long_texts_are_scanned_one_megabyte_at_a_time():
     batch = pa.RecordBatch.from_pydict({"text": ["x" * 600_000] * 3})
     assert [rows.num_rows for rows in text_slices(batch, "text")] == [1, 1, 1]
+
+
+def test_the_slots_of_a_mix_are_drawn_once(spark):
+    docs = spark.createDataFrame([(1, "a", "some made-up words"), (2, "b", "and more")], "doc_id long, source string, text string")
+    plan = mixing.mix(docs, ["doc_id"])._jdf.queryExecution().executedPlan().toString()
+    assert "Range (" not in plan and plan.count("Window [") <= 2
