@@ -3,7 +3,8 @@
 A word starts as a list of single-byte symbols, the last one marked as a word end. The known
 pairs of neighbours wait in a priority queue by merge rank, leftmost first. Each step takes the
 best pair, joins it in a doubly linked list of symbols and queues the two pairs this creates;
-entries whose symbols have changed meanwhile are stale and skipped. Decoding joins the
+entries whose symbols have changed meanwhile are stale and skipped. Words of a few symbols are merged in
+the same order without a queue: looking through all their pairs is faster. Decoding joins the
 vocabulary's strings with single spaces, as the tokenizer file names no decoder.
 
 Null and empty texts have no tokens and decode to the empty string. Repeated rows give repeated
@@ -31,6 +32,12 @@ from msglens.llm.pieces import ID_BYTES, PieceIds, pack_ids, part_marks
 _SPACES = re.compile(r"[\t-\r \x85\xa0  -     　]+")
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
+#: Longest word, in bytes, whose pairs are looked through for each merge.
+_SHORT = 48
+#: A merge is its rank, shifted, plus the id it makes, so that merges sort by rank.
+_RANK_BITS, _ID = 32, (1 << 32) - 1
+_NO_MERGE = 1 << 62
+
 
 def _byte_symbols() -> list[str]:
     """The printable character that stands for each byte: itself where printable in Latin-1."""
@@ -61,20 +68,37 @@ class WordBpe:
         self._inner = [vocab[s] for s in symbols]
         self._last = [vocab[s + suffix] for s in symbols]
         self._merges = {
-            (vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(model["merges"])
+            (vocab[a], vocab[b]): rank << _RANK_BITS | vocab[a + b] for rank, (a, b) in enumerate(model["merges"])
         }
         self._pieces = PieceIds(lambda pieces: [self._encode_piece(p) for p in pieces])
 
     def merge_word(self, word: bytes) -> list[int]:
         """The ids of one word."""
         ids = [self._inner[b] for b in word[:-1]] + [self._last[word[-1]]]
+        return self._merge_short(ids) if len(ids) <= _SHORT else self._merge_long(ids)
+
+    def _merge_short(self, ids: list[int]) -> list[int]:
+        merge = self._merges.get
+        merges = [merge(pair, _NO_MERGE) for pair in zip(ids, ids[1:])]
+        while merges and (best := min(merges)) != _NO_MERGE:
+            left = merges.index(best)
+            ids[left] = best & _ID
+            del ids[left + 1], merges[left]
+            if left < len(merges):
+                merges[left] = merge((ids[left], ids[left + 1]), _NO_MERGE)
+            if left:
+                merges[left - 1] = merge((ids[left - 1], ids[left]), _NO_MERGE)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
         after = [*range(1, len(ids)), -1]
         before = [*range(-1, len(ids) - 1)]
         merge = self._merges.get
-        queue = [(*known, left, pair) for left, pair in enumerate(zip(ids, ids[1:])) if (known := merge(pair))]
+        queue = [(known, left, pair) for left, pair in enumerate(zip(ids, ids[1:])) if (known := merge(pair))]
         heapq.heapify(queue)
         while queue:
-            _, merged, left, pair = heapq.heappop(queue)
+            known, left, pair = heapq.heappop(queue)
+            merged = known & _ID
             right = after[left]
             if right < 0 or (ids[left], ids[right]) != pair:
                 continue  # stale: one of the two symbols has been merged since
@@ -85,11 +109,11 @@ class WordBpe:
                 before[following] = left
                 pair = (merged, ids[following])
                 if known := merge(pair):
-                    heapq.heappush(queue, (*known, left, pair))
+                    heapq.heappush(queue, (known, left, pair))
             if preceding >= 0:
                 pair = (ids[preceding], merged)
                 if known := merge(pair):
-                    heapq.heappush(queue, (*known, preceding, pair))
+                    heapq.heappush(queue, (known, preceding, pair))
         return [i for i in ids if i >= 0]
 
     def _encode_piece(self, piece: str) -> bytes:

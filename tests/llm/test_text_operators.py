@@ -363,3 +363,12 @@ def test_the_slots_of_a_mix_are_drawn_once(spark):
     docs = spark.createDataFrame([(1, "a", "some made-up words"), (2, "b", "and more")], "doc_id long, source string, text string")
     plan = mixing.mix(docs, ["doc_id"])._jdf.queryExecution().executedPlan().toString()
     assert "Range (" not in plan and plan.count("Window [") <= 2
+
+
+def test_short_words_merge_as_long_ones_do(monkeypatch):
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        tokenizer = word_bpe.WordBpe(file.read())
+    words = [w.encode() for w in ("a", "banana", "tattletale", "aaaaaaaa", "übergrößenträger", "mississippi" * 4)]
+    short = [tokenizer.merge_word(w) for w in words]
+    monkeypatch.setattr(word_bpe, "_SHORT", 0)
+    assert short == [tokenizer.merge_word(w) for w in words]
