@@ -55,3 +55,16 @@ def test_an_open_window_keeps_one_row_of_state_whatever_its_words(spark, tmp_pat
     state = f"{tmp_path}/job/checkpoints/words"
     operators = [r["operatorId"] for r in spark.read.format("state-metadata").load(state).select("operatorId").distinct().collect()]
     assert sum(spark.read.format("statestore").option("operatorId", o).load(state).count() for o in operators) == 1
+
+
+def test_a_trigger_saves_what_it_changed_not_the_whole_state(spark, tmp_path):
+    # Made up: one record a minute, each in a file and so a trigger of its own.
+    for i in range(3):
+        row = [("t", 0, i, dt.datetime(2024, 3, 1, 0, i), None, b'{"message": "a"}')]
+        spark.createDataFrame(row, RECORDS).coalesce(1).write.parquet(f"{tmp_path}/log/records.parquet/part={i}")
+    arrivals = spark.read.parquet(f"{tmp_path}/log/records.parquet").withColumnRenamed("part", "batch")
+    stream = stream_table(spark, f"{tmp_path}/log", "records", files_per_trigger=1)
+    stats = log_jobs.late_data_job(spark, stream, arrivals, f"{tmp_path}/job")["stats"]
+    assert sorted(r["window_start"].minute for r in stats.collect()) == [0]
+    saved = [p.suffix for p in tmp_path.glob("job/checkpoints/*/state/0/*/[0-9]*")]
+    assert ".changelog" in saved and ".zip" not in saved
