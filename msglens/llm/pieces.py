@@ -13,7 +13,8 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 ID_BYTES = 4
-_CLUSTERED = re.compile(r"[\W_][.,]")
+#: Starts at the mark, so that a search only stops at marks.
+_CLUSTERED = re.compile(r"[.,](?<=[\W_][.,])")
 
 
 def part_marks(text: str, separator: str) -> str:

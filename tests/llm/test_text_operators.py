@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from msglens.llm import lines, mixing, neighbours, quality, secrets, sharding, similar, token_files, warc, word_bpe
-from msglens.llm.pieces import PieceIds
+from msglens.llm.pieces import PieceIds, part_marks
 from msglens.llm.tables import text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -372,3 +372,10 @@ def test_short_words_merge_as_long_ones_do(monkeypatch):
     short = [tokenizer.merge_word(w) for w in words]
     monkeypatch.setattr(word_bpe, "_SHORT", 0)
     assert short == [tokenizer.merge_word(w) for w in words]
+
+
+def test_marks_are_parted_where_all_follow_a_letter_or_digit():
+    assert part_marks("one, two 3.", "|") == "one|, two 3|."
+    assert part_marks(".start, end", "|") == "|.start|, end"
+    for clustered in ("one ...", "a_.", "what?.", "a, b ,c", "\n."):
+        assert part_marks(clustered, "|") == clustered
